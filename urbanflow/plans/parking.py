@@ -10,16 +10,21 @@ the rolling window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.functions.columns import occupancy_percent, postcode_number
+from urbanflow.functions.columns import file_stamp_text, occupancy_percent, postcode_number
 from urbanflow.operators.geo import nearest_within
 from urbanflow.operators.joins import broadcast_if_small, first_interval
 from urbanflow.operators.windows import rolling_pair_stats
 from urbanflow.schemas import PROCESSED, columns
+from urbanflow.session import run_dir
+from urbanflow.sources.landing import land_snapshots
 from urbanflow.sources.snapshots import quarantined, readings_and_status
 from urbanflow.sources.tables import Tables
+from urbanflow.sources.versions import run_stamp, write_version
 
 BAY_KEYS = ["id", "street_address", "latitude", "longitude"]
 NEAREST_RADIUS_M = 100.0
@@ -316,6 +321,32 @@ def parish_hourly_occupancy(processed: DataFrame) -> DataFrame:
     )
 
 
+# --- the processed table as a stored, versioned output ------------------------------------
+
+class EmptyRun(RuntimeError):
+    """A parking run that produced no reading or no processed row."""
+
+
+def run_parking_occupancy(
+    spark: SparkSession, entities: DataFrame, gazetteer: DataFrame, postcode_areas: DataFrame,
+    out_root: str, now: dt.datetime,
+) -> tuple[DataFrame, DataFrame]:
+    """Build the processed table and store it as a new version under ``out_root``.
+
+    Returns ``(processed, rejected files)``, the processed rows read back from
+    the stored version.  Fails when no reading or no processed row results.
+    """
+    readings, status = readings_and_status(entities)
+    if readings.isEmpty():
+        raise EmptyRun("no snapshot reading was accepted")
+    processed = processed_occupancy(readings, gazetteer, postcode_areas)
+    path = write_version(processed, out_root, run_stamp(now))
+    stored = spark.read.schema(processed.schema).parquet(path)
+    if stored.isEmpty():
+        raise EmptyRun(f"no processed row was written to {path}")
+    return stored, quarantined(status)
+
+
 # --- jobs over an input folder ---------------------------------------------------------
 
 def load_readings(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -427,3 +458,28 @@ def daily_location_occupancy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parish_hourly_occupancy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parish_hourly_occupancy(load_processed(spark, sf_dir))
+
+
+def parking_occupancy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    stored, _ = run_parking_occupancy(
+        spark, t.bay_snapshots, t.parking_gazetteer, t.postcode_areas,
+        run_dir(spark, "processed"), dt.datetime.now(dt.timezone.utc),
+    )
+    return stored
+
+
+def stamp_winners(entities: DataFrame) -> DataFrame:
+    """Entities of the greatest-named file of each stamp, with the 14-digit ``stamp`` text."""
+    status = readings_and_status(entities)[1]
+    winners = status.where(F.col("status").isin("read", "malformed_entity")).select("file_name")
+    return entities.join(broadcast_if_small(winners), "file_name", "left_semi").withColumn(
+        "stamp", file_stamp_text(F.col("file_name"))
+    )
+
+
+def raw_snapshot_landing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the snapshots of the landed-entities table as JSON files under a new folder."""
+    root = run_dir(spark, "landing")
+    landed = land_snapshots(stamp_winners(Tables(spark, sf_dir).bay_snapshots), root)
+    return landed.checkpoint(eager=True)
