@@ -23,6 +23,12 @@ ENTITY = (
     "description STRUCT<value: STRING>"
 )
 
+# The entity attributes, in order (the top-level fields of ENTITY).
+ENTITY_ATTRIBUTES = [
+    "id", "type", "address", "location", "allowedVehicleType", "availableSpotNumber",
+    "occupiedSpotNumber", "totalSpotNumber", "dataProvider", "description",
+]
+
 TABLES: dict[str, str] = {
     # One row per entity of a landed snapshot file.
     "bay_snapshots": "file_name STRING, file_pos INT, landed_at TIMESTAMP_NTZ, " + ENTITY,

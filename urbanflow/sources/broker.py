@@ -1,0 +1,134 @@
+"""Parking entities read page by page from an HTTP context broker (NGSI v2).
+
+A Python data source: planning asks the broker for the number of matching
+entities and makes one input partition per page, so pages are fetched in
+parallel by the executors.  The entity type and vehicle type are filtered by
+the broker (``type=...&q=allowedVehicleType==...``), not after the transfer.
+
+The page fetch is a function ``fetch(url, params) -> (entities, total)``.  The
+default uses HTTP; another can be given to :func:`scan_broker` (it travels
+with the data source to the tasks) or named with the ``fetcher`` option as
+``"module:function"``.
+
+Usage::
+
+    register_broker_source(spark)
+    spark.read.format("ngsi_broker").option("url", "https://broker/v2/entities").load()
+"""
+
+from __future__ import annotations
+
+import importlib
+import json
+import sys
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import ArrayType, StructType
+
+from urbanflow.schemas import ENTITY
+
+# Task-side functions travel by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Fetch = Callable[[str, dict], tuple[list[dict], int]]
+
+
+def http_fetch(url: str, params: dict, timeout: float = 50.0) -> tuple[list[dict], int]:
+    """One page of entities and the total count reported by the broker."""
+    query = urllib.parse.urlencode({**params, "options": "count"})
+    with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
+        total = int(resp.headers.get("Fiware-Total-Count", "0"))
+        return json.loads(resp.read().decode("utf-8")), total
+
+
+def _resolve(name: str | None) -> Fetch:
+    if not name:
+        return http_fetch
+    module, _, attr = name.partition(":")
+    return getattr(importlib.import_module(module), attr)
+
+
+def _to_row(value, data_type):
+    """A parsed JSON value shaped as ``data_type`` (structs as tuples, missing as None)."""
+    if value is None:
+        return None
+    if isinstance(data_type, StructType):
+        if not isinstance(value, dict):
+            return None
+        return tuple(_to_row(value.get(f.name), f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType):
+        return [_to_row(v, data_type.elementType) for v in value] if isinstance(value, list) else None
+    return value
+
+
+class PagePartition(InputPartition):
+    def __init__(self, offset: int, limit: int):
+        super().__init__(offset)
+        self.offset = offset
+        self.limit = limit
+
+
+class BrokerReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType, fetch: Fetch | None = None):
+        self.url = options["url"]
+        self.page_size = int(options.get("page_size", "1000"))
+        self.params = {"type": options.get("type", "OnStreetParking")}
+        vehicle = options.get("vehicle_type", "twoWheeledVehicle")
+        if vehicle:
+            self.params["q"] = f"allowedVehicleType=={vehicle}"
+        self.fetch = fetch or _resolve(options.get("fetcher"))
+        self.schema = schema
+
+    def partitions(self) -> list[PagePartition]:
+        _, total = self.fetch(self.url, {**self.params, "limit": 1, "offset": 0})
+        return [PagePartition(o, self.page_size) for o in range(0, total, self.page_size)] or [PagePartition(0, 0)]
+
+    def read(self, partition: PagePartition) -> Iterator[tuple]:
+        if partition.limit == 0:
+            return
+        entities, _ = self.fetch(self.url, {**self.params, "limit": partition.limit, "offset": partition.offset})
+        for position, entity in enumerate(entities):
+            yield (partition.offset + position, *_to_row(entity, self.schema_without_position()))
+
+    def schema_without_position(self) -> StructType:
+        return StructType(self.schema.fields[1:])
+
+
+class BrokerDataSource(DataSource):
+    """``format("ngsi_broker")``: options ``url``, ``type``, ``vehicle_type``, ``page_size``, ``fetcher``."""
+
+    fetch_function: Fetch | None = None
+
+    @classmethod
+    def name(cls) -> str:
+        return "ngsi_broker"
+
+    def schema(self) -> str:
+        return "broker_pos BIGINT, " + ENTITY
+
+    def reader(self, schema: StructType) -> BrokerReader:
+        return BrokerReader(self.options, schema, type(self).fetch_function)
+
+
+def register_broker_source(spark: SparkSession, fetch: Fetch | None = None) -> None:
+    """Register ``format("ngsi_broker")``, optionally with a page fetch other than HTTP."""
+    source = BrokerDataSource
+    if fetch is not None:
+        source = type("BrokerDataSource", (BrokerDataSource,), {"fetch_function": staticmethod(fetch)})
+    spark.dataSource.register(source)
+
+
+def scan_broker(spark: SparkSession, url: str, fetch: Fetch | None = None, **options: str):
+    """Entities matching the server-side filter, with their position in the broker's order."""
+    register_broker_source(spark, fetch)
+    reader = spark.read.format("ngsi_broker").option("url", url)
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    return reader.load()
+
+
