@@ -20,9 +20,15 @@ def file_stamp(file_name: Column) -> Column:
     """The snapshot time of a file name as a zone-less timestamp, or null.
 
     Built field by field, so the session time zone plays no part; digits that
-    form no valid time give null.
+    form no valid time give null.  Where it is evaluated per row, prefer
+    :func:`stamp_time` over a column holding :func:`file_stamp_text`, so the
+    pattern is matched once per row.
     """
-    s = file_stamp_text(file_name)
+    return stamp_time(file_stamp_text(file_name))
+
+
+def stamp_time(s: Column) -> Column:
+    """A 14-digit ``yyyyMMddHHmmss`` text as a zone-less timestamp; null when invalid."""
 
     def part(pos: int, length: int) -> Column:
         return F.substring(s, pos, length).cast("int")

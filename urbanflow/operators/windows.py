@@ -44,26 +44,23 @@ def rolling_pair_stats(
     """
     keys, order, values = list(keys), list(order), list(values)
     part = keys + ["_roll_bucket"]
-    rows = df.withColumn("_roll_bucket", bucket)
     w = Window.partitionBy(*part).orderBy(*order)
-
-    last_in_bucket = rows.groupBy(*part).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_roll_last")
+    # One window pass gives each row its predecessor within the bucket and
+    # marks the bucket's first and last rows; both uses below share its shuffle.
+    rows = df.withColumn("_roll_bucket", bucket).withColumns(
+        {"_roll_first": F.row_number().over(w) == 1, "_roll_is_last": F.lead(F.lit(1)).over(w).isNull()}
+        | {f"_roll_prev_{v}": F.lag(v).over(w) for v in values}
     )
-    carry = last_in_bucket.select(
+    carry = rows.where("_roll_is_last").select(
         *part,
-        F.lag("_roll_last").over(Window.partitionBy(*keys).orderBy("_roll_bucket")).alias("_roll_carry"),
+        F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy("_roll_bucket")).alias("_roll_carry"),
     )
-
-    with_prev = rows.withColumns(
-        {"_roll_first": F.row_number().over(w) == 1}
-        | {f"_roll_prev_{v}": F.lag(v).over(w) for v in values}
-    ).join(carry, part, "left")
+    with_prev = rows.join(carry, part, "left")
 
     stats: dict[str, Column] = {}
     for v in values:
         prev = F.when(F.col("_roll_first"), F.col(f"_roll_carry.{v}")).otherwise(F.col(f"_roll_prev_{v}"))
         stats |= _pair_stats(F.col(v), prev, v)
     return with_prev.withColumns(stats).drop(
-        "_roll_bucket", "_roll_first", "_roll_carry", *[f"_roll_prev_{v}" for v in values]
+        "_roll_bucket", "_roll_first", "_roll_is_last", "_roll_carry", *[f"_roll_prev_{v}" for v in values]
     )

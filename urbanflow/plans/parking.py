@@ -169,7 +169,7 @@ def postcode_range_areas(gazetteer: DataFrame, ranges: DataFrame) -> DataFrame:
 def point_areas(readings: DataFrame, gazetteer: DataFrame, postcode_areas: DataFrame) -> DataFrame:
     """Per distinct bay coordinate: capacity, postcode of the nearest address, and its areas."""
     capacity = location_capacity(readings)
-    nearest = nearest_address(readings, gazetteer).select(
+    nearest = nearest_address(capacity, gazetteer).select(
         "latitude", "longitude", postcode_number(F.col("postcode")).alias("postal_code")
     )
     lookup = postcode_area_lookup(postcode_areas)

@@ -217,10 +217,15 @@ long AS (
                   latitude, longitude FROM readings)
   ON available_spot_number, occupied_spot_number, total_spot_number, latitude, longitude
   INTO NAME column_name VALUE v
+),
+names AS (
+  SELECT * FROM (VALUES ('available_spot_number'), ('occupied_spot_number'), ('total_spot_number'),
+                        ('latitude'), ('longitude')) t(column_name)
 )
-SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
-       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
-FROM long GROUP BY column_name"""
+SELECT n.column_name, count(l.v) AS count, avg(l.v) AS mean, stddev_samp(l.v) AS stddev, min(l.v) AS min,
+       quantile_cont(l.v, 0.25) AS p25, quantile_cont(l.v, 0.5) AS p50, quantile_cont(l.v, 0.75) AS p75,
+       max(l.v) AS max
+FROM names n LEFT JOIN long l ON l.column_name = n.column_name GROUP BY n.column_name"""
 
 PARKING_OCCUPANCY = "WITH " + _PROCESSED + "\nSELECT * FROM processed"
 

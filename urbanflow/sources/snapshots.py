@@ -16,9 +16,9 @@ Rules:
   (*malformed_entity*).
 
 File-level facts are computed on a one-row-per-file aggregate (partial
-aggregation keeps that shuffle small); the entity rows are then filtered by
-an anti-join with the rejected files, which are few, so the rows are never
-shuffled for it.
+aggregation keeps that shuffle small), materialised once; the entity rows
+then meet the accepted or the rejected files in a broadcast join, so they are
+never shuffled for it.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.functions.columns import file_stamp
-from urbanflow.operators.joins import broadcast_if_small
+from urbanflow.functions.columns import file_stamp, file_stamp_text, stamp_time
+from urbanflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from urbanflow.schemas import READINGS, columns
 
 
@@ -45,16 +45,22 @@ def malformed_entity() -> Column:
     )
 
 
-def snapshot_files(entities: DataFrame) -> DataFrame:
-    """One row per file: ``file_name, stamp, entity_count, landed_at, malformed``."""
+def snapshot_files(entities: DataFrame, materialise: bool = False) -> DataFrame:
+    """One row per file: ``file_name, stamp, entity_count, landed_at, malformed``.
+
+    With ``materialise`` the table is checkpointed: it is small (one row per
+    file) and read several times, and the stamp is then parsed once per file
+    instead of once per entity.
+    """
+    files = entities.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("entity_count"),
+        F.min("landed_at").alias("landed_at"),
+        F.max(malformed_entity().cast("int")).alias("_malformed"),
+    )
+    if materialise:
+        files = files.checkpoint(eager=True)
     return (
-        entities.groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("entity_count"),
-            F.min("landed_at").alias("landed_at"),
-            F.max(malformed_entity().cast("int")).alias("_malformed"),
-        )
-        .select(
+        files.select(
             "file_name",
             file_stamp(F.col("file_name")).alias("stamp"),
             "entity_count",
@@ -115,20 +121,41 @@ def flatten_entities(entities: DataFrame, stamp: Column) -> DataFrame:
     )
 
 
-def accepted_readings(entities: DataFrame, status: DataFrame) -> DataFrame:
+def accepted_readings(entities: DataFrame, status: DataFrame, max_broadcast_files: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Flat readings of every file whose status is ``read``.
 
-    The rejected files (unstamped, superseded or malformed) are removed with
-    an anti-join; that side is counted and broadcast when small, and joined
-    by shuffle otherwise.
+    When the accepted files are few enough (counted on the small file table),
+    the entities meet them in a broadcast join that also carries each file's
+    parsed stamp, so no entity row parses its file name.  Beyond that bound
+    the rejected files, which are few, are removed with an anti-join (itself
+    broadcast when small) and the stamp is parsed per row.  No entity row is
+    shuffled either way.
     """
-    rejected = status.where(F.col("status") != "read").select("file_name")
-    kept = entities.join(broadcast_if_small(rejected), "file_name", "left_anti")
-    readings = flatten_entities(kept, file_stamp(F.col("file_name")))
+    read_files = status.where(F.col("status") == "read").select("file_name", F.col("stamp").alias("_stamp"))
+    read_files = read_files.cache()
+    if read_files.count() <= max_broadcast_files:
+        kept = entities.join(F.broadcast(read_files), "file_name")
+        readings = flatten_entities(kept, F.col("_stamp"))
+    else:
+        read_files.unpersist()
+        rejected = status.where(F.col("status") != "read").select("file_name")
+        kept = entities.join(broadcast_if_small(rejected), "file_name", "left_anti").withColumn(
+            "_stamp_text", file_stamp_text(F.col("file_name"))
+        )
+        readings = flatten_entities(kept, stamp_time(F.col("_stamp_text")))
     return readings.select(*columns(READINGS))
 
 
-def readings_and_status(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(readings, status)`` of a set of landed entities."""
-    status = file_status(snapshot_files(entities))
-    return accepted_readings(entities, status), status
+def readings_and_status(entities: DataFrame, materialise: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(readings, status)`` of a set of landed entities.
+
+    With ``materialise`` the readings are checkpointed to the shared folder,
+    which cuts the lineage for long pipelines.  By default they are not: a
+    column-pruned Parquet scan per branch measured cheaper than writing and
+    re-reading the checkpoint.
+    """
+    status = file_status(snapshot_files(entities, materialise=True))
+    readings = accepted_readings(entities, status)
+    if materialise:
+        readings = readings.checkpoint(eager=True)
+    return readings, status
