@@ -122,6 +122,10 @@ processed AS (
   SELECT * EXCLUDE (file_pos) FROM processed_fp
 )"""
 
+# The processed occupancy table as a WITH clause (tables ``processed`` and
+# ``processed_fp``), for statements built on it.
+PROCESSED_CTE = "WITH " + _PROCESSED
+
 SNAPSHOT_READINGS = "WITH " + _READINGS + "\nSELECT * FROM readings"
 
 SNAPSHOT_QUARANTINE = "WITH " + _FILES + """
