@@ -1,10 +1,11 @@
 """Gap-free row numbers and dense keys without a single-task window.
 
 A global ``row_number()`` moves every row into one task.  Instead the rows are
-range-partitioned on the order, sorted within each partition and materialised
-with a reliable checkpoint, so that partition contents are fixed.  Each row's
-number is then the count of rows in the partitions before it plus its place
-in its own partition.  The per-partition counts are one row per partition, a
+range-partitioned on the order and sorted within each partition; each row's
+partition id and position in its partition are then stored with it in a
+Parquet table in the shared folder, which fixes them however the rows are
+later read.  A row's number is the count of rows in the partitions before it
+plus its position.  The per-partition counts are one row per partition, a
 size bounded by the partition count, so they are broadcast safely.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanflow.session import shared_dir
+from urbanflow.operators.materialise import materialise
 
 ColumnLike = str | Column
 
@@ -34,15 +35,20 @@ def sequence_id(
     """Number the rows ``start, start + 1, ...`` in ascending ``order``, with no gaps.
 
     ``order`` must be a total order (add a unique tie-breaker), otherwise the
-    numbering of tied rows is arbitrary.  The counts and the numbers come from
-    the same checkpointed data, so a recomputation cannot shift them apart.
+    numbering of tied rows is arbitrary.  Positions and counts come from the
+    same stored rows, so a recomputation cannot shift them apart.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ranged.withColumns(
-        {"_seq_part": F.spark_partition_id(), "_seq_mono": F.monotonically_increasing_id()}
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Position within the partition: monotonically_increasing_id counts up from
+    # partition_id << 33 in the partition's (sorted) order.
+    part = F.spark_partition_id()
+    tagged = materialise(
+        ranged.withColumns({
+            "_seq_part": part,
+            "_seq_pos": F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33),
+        }),
+        "sequence",
     )
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -50,11 +56,10 @@ def sequence_id(
         .agg(F.count(F.lit(1)).alias("_seq_count"))
         .select("_seq_part", F.coalesce(F.sum("_seq_count").over(before), F.lit(0)).alias("_seq_offset"))
     )
-    within = F.col("_seq_mono") - F.shiftleft(F.col("_seq_part").cast("bigint"), 33)
     return (
         tagged.join(F.broadcast(offsets), "_seq_part")
-        .withColumn(name, F.col("_seq_offset") + within + F.lit(start))
-        .drop("_seq_part", "_seq_mono", "_seq_offset")
+        .withColumn(name, F.col("_seq_offset") + F.col("_seq_pos") + F.lit(start))
+        .drop("_seq_part", "_seq_pos", "_seq_offset")
     )
 
 

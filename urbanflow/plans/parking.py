@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from urbanflow.functions.columns import file_stamp_text, occupancy_percent, postcode_number
 from urbanflow.operators.geo import nearest_within
 from urbanflow.operators.joins import broadcast_if_small, first_interval
+from urbanflow.operators.materialise import materialise
 from urbanflow.operators.windows import rolling_pair_stats
 from urbanflow.schemas import PROCESSED, columns
 from urbanflow.session import run_dir
@@ -482,4 +483,4 @@ def raw_snapshot_landing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the snapshots of the landed-entities table as JSON files under a new folder."""
     root = run_dir(spark, "landing")
     landed = land_snapshots(stamp_winners(Tables(spark, sf_dir).bay_snapshots), root)
-    return landed.checkpoint(eager=True)
+    return materialise(landed, "landed")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.columns import file_stamp, file_stamp_text, stamp_time
 from urbanflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from urbanflow.operators.materialise import materialise
 from urbanflow.schemas import READINGS, columns
 
 
@@ -45,10 +46,10 @@ def malformed_entity() -> Column:
     )
 
 
-def snapshot_files(entities: DataFrame, materialise: bool = False) -> DataFrame:
+def snapshot_files(entities: DataFrame, store: bool = False) -> DataFrame:
     """One row per file: ``file_name, stamp, entity_count, landed_at, malformed``.
 
-    With ``materialise`` the table is checkpointed: it is small (one row per
+    With ``store`` the table is written once to the shared folder: it is small (one row per
     file) and read several times, and the stamp is then parsed once per file
     instead of once per entity.
     """
@@ -57,8 +58,8 @@ def snapshot_files(entities: DataFrame, materialise: bool = False) -> DataFrame:
         F.min("landed_at").alias("landed_at"),
         F.max(malformed_entity().cast("int")).alias("_malformed"),
     )
-    if materialise:
-        files = files.checkpoint(eager=True)
+    if store:
+        files = materialise(files, "snapshot-files")
     return (
         files.select(
             "file_name",
@@ -132,12 +133,11 @@ def accepted_readings(entities: DataFrame, status: DataFrame, max_broadcast_file
     shuffled either way.
     """
     read_files = status.where(F.col("status") == "read").select("file_name", F.col("stamp").alias("_stamp"))
-    read_files = read_files.cache()
+    read_files = materialise(read_files, "read-files")
     if read_files.count() <= max_broadcast_files:
         kept = entities.join(F.broadcast(read_files), "file_name")
         readings = flatten_entities(kept, F.col("_stamp"))
     else:
-        read_files.unpersist()
         rejected = status.where(F.col("status") != "read").select("file_name")
         kept = entities.join(broadcast_if_small(rejected), "file_name", "left_anti").withColumn(
             "_stamp_text", file_stamp_text(F.col("file_name"))
@@ -146,16 +146,16 @@ def accepted_readings(entities: DataFrame, status: DataFrame, max_broadcast_file
     return readings.select(*columns(READINGS))
 
 
-def readings_and_status(entities: DataFrame, materialise: bool = False) -> tuple[DataFrame, DataFrame]:
+def readings_and_status(entities: DataFrame, store: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(readings, status)`` of a set of landed entities.
 
-    With ``materialise`` the readings are checkpointed to the shared folder,
+    With ``store`` the readings are written once to the shared folder,
     which cuts the lineage for long pipelines.  By default they are not: a
     column-pruned Parquet scan per branch measured cheaper than writing and
     re-reading the checkpoint.
     """
-    status = file_status(snapshot_files(entities, materialise=True))
+    status = file_status(snapshot_files(entities, store=True))
     readings = accepted_readings(entities, status)
-    if materialise:
-        readings = readings.checkpoint(eager=True)
+    if store:
+        readings = materialise(readings, "readings")
     return readings, status
