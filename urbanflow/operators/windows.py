@@ -38,7 +38,8 @@ def rolling_pair_stats(
     """Add ``<v>_mean``, ``<v>_max`` and ``<v>_min`` over each row and the one before it.
 
     Rows are grouped by ``keys`` and ordered by ``order`` (a total order within
-    a group); ``bucket`` must not decrease along ``order``.  A statistic skips
+    a group); ``bucket`` must not decrease along ``order``.  Rows with a null
+    key or bucket are dropped.  A statistic skips
     null values and is null when both values are null; the first row of a
     group uses itself only.  One output row per input row.
     """
@@ -47,7 +48,13 @@ def rolling_pair_stats(
     w = Window.partitionBy(*part).orderBy(*order)
     # One window pass gives each row its predecessor within the bucket and
     # marks the bucket's first and last rows; both uses below share its shuffle.
-    rows = df.withColumn("_roll_bucket", bucket).withColumns(
+    # Rows with a null key or bucket cannot be carried across buckets; dropping
+    # them up front also gives both branches below the same input, so they
+    # share one shuffle instead of scanning twice.
+    not_null = F.lit(True)
+    for c in keys:
+        not_null = not_null & F.col(c).isNotNull()
+    rows = df.withColumn("_roll_bucket", bucket).where(not_null & F.col("_roll_bucket").isNotNull()).withColumns(
         {"_roll_first": F.row_number().over(w) == 1, "_roll_is_last": F.lead(F.lit(1)).over(w).isNull()}
         | {f"_roll_prev_{v}": F.lag(v).over(w) for v in values}
     )
