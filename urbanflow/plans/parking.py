@@ -184,9 +184,10 @@ def point_areas(readings: DataFrame, gazetteer: DataFrame, postcode_areas: DataF
 def apply_area_overrides(areas: DataFrame, overrides: DataFrame) -> DataFrame:
     """Replace municipality and parish by the hand correction of the exact coordinate, if any."""
     fixes = overrides.select(
-        "latitude", "longitude", F.col("concelho").alias("_fc"), F.col("freguesia").alias("_ff")
+        "latitude", "longitude", F.col("concelho").alias("_fc"), F.col("freguesia").alias("_ff"),
+        F.lit(True).alias("_hit"),
     ).dropDuplicates(["latitude", "longitude"])
-    hit = F.col("_fc").isNotNull() | F.col("_ff").isNotNull()
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
     return areas.join(fixes, ["latitude", "longitude"], "left").select(
         "latitude", "longitude", "total_spot_number", "postal_code",
         F.when(hit, F.col("_fc")).otherwise(F.col("concelho")).alias("concelho"),
