@@ -44,11 +44,12 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 def _halves(w: Column) -> Column:
     """Hashes of the halves that a line may share with a line one edit away."""
     n = F.size(w)
-    sizes = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n + 1) / 2).cast("int")))
-    return F.when(n >= MIN_WORDS_FOR_EDIT, F.flatten(F.transform(sizes, lambda k: F.array(
-        F.struct(F.xxhash64(F.lit("head"), k, F.slice(w, 1, k)).alias("half"), k.alias("size"), F.lit(True).alias("head")),
-        F.struct(F.xxhash64(F.lit("tail"), k, F.slice(w, n - k + 1, k)).alias("half"), k.alias("size"), F.lit(False).alias("head")),
-    ))))
+    shorter, longer = F.floor(n / 2).cast("int"), F.floor((n + 1) / 2).cast("int")
+    pair = lambda k: F.array(*[
+        F.struct(F.xxhash64(F.lit(head), k, part).alias("half"), k.alias("size"), F.lit(head).alias("head"))
+        for head, part in ((True, F.slice(w, 1, k)), (False, F.slice(w, n - k + 1, k)))])
+    return F.when(n >= MIN_WORDS_FOR_EDIT, F.when(
+        shorter == longer, pair(shorter)).otherwise(F.concat(pair(shorter), pair(longer))))
 
 
 def _variants(w: Column, half: Column, size: Column, head: Column) -> Column:
@@ -61,9 +62,9 @@ def _variants(w: Column, half: Column, size: Column, head: Column) -> Column:
     n = F.size(w)
     rest = F.when(head, F.slice(w, size + 1, n)).otherwise(F.slice(w, 1, n - size))
     entry = lambda role, *parts: F.struct(F.xxhash64(half, *parts).alias("variant"), F.lit(role).alias("role"))
-    deleted = F.flatten(F.transform(F.sequence(F.lit(0), F.size(rest) - 1), lambda i: F.array(
-        entry("same", n, i, _without(rest, i)), entry("longer", n, F.lit(-1), _without(rest, i)))))
-    whole = F.array(entry("shorter", n + 1, F.lit(-1), rest))
+    remainders = F.transform(F.sequence(F.lit(0), F.size(rest) - 1), lambda i: F.xxhash64(_without(rest, i)))
+    deleted = F.flatten(F.transform(remainders, lambda r, i: F.array(entry("same", n, i, r), entry("longer", n, F.lit(-1), r))))
+    whole = F.array(entry("shorter", n + 1, F.lit(-1), F.xxhash64(rest)))
     none = F.slice(whole, 1, 0)
     return F.concat(
         F.when(size == F.floor(n / 2), deleted).otherwise(none), F.when(size == F.floor((n + 1) / 2), whole).otherwise(none))
@@ -97,7 +98,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select(_place(F.col("doc_id"), F.col("line")).alias("place"), words(F.get("text_lines", F.col("line"))).alias("w"),
                 "half", "size", "head"), "candidate-lines")
 
-    variants = candidates.select("place", F.inline(_variants(F.col("w"), F.col("half"), F.col("size"), F.col("head"))))
+    variants = materialise(candidates.select(
+        "place", F.inline(_variants(F.col("w"), F.col("half"), F.col("size"), F.col("head")))), "line-variants")
     earliest = variants.groupBy("variant").agg(
         F.min(F.when(F.col("role") != "longer", F.col("place"))).alias("for_longer"),
         F.min(F.when(F.col("role") != "shorter", F.col("place"))).alias("for_others"),
