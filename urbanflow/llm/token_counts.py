@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -26,8 +27,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TOKEN_LIMIT = 512
 # Words remembered per task; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 TAIL = 3
+NEVER = 1 << 40
 
 
 def _byte_letters() -> dict[str, int]:
@@ -52,6 +54,13 @@ class PrefixCounter:
         self.tokens = {raw(t) for t in model["model"]["vocab"] if t not in special}
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): i for i, (a, b) in enumerate(merges)}
+        # For each token, its outermost pieces while it is merged from bytes, and
+        # the merge that ends each: at its left end and at its right end.
+        self.left_end = {bytes([b]): [(bytes([b]), NEVER)] for b in range(256)}
+        self.right_end = dict(self.left_end)
+        for (a, b), i in self.ranks.items():
+            for ends, outer in ((self.left_end, a), (self.right_end, b)):
+                ends.setdefault(a + b, [*ends[outer][:-1], (outer, i), (a + b, NEVER)])
         # Lengths, longest first, of the tokens that end in given last bytes.
         ends: dict[bytes, set[int]] = {}
         for token in self.tokens:
@@ -64,17 +73,15 @@ class PrefixCounter:
 
     def fits(self, left: bytes, right: bytes) -> bool:
         """Whether encoding ``left + right`` gives exactly these two tokens."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            parts = [bytes([b]) for b in left + right]
-            while len(parts) > 1:
-                rank, at = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(parts, parts[1:])))
-                if rank == len(self.ranks):
-                    break
-                parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            if len(self.pairs) >= REMEMBERED_WORDS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = parts == [left, right]
+        ranks = self.ranks
+        # Merges run in the order of their rank, and from the left at equal rank.  The tokens
+        # stay apart unless a merge across their border comes before those that end its pieces.
+        known = not any(
+            (rank := ranks.get((a, b))) is not None and rank < a_ends and rank <= b_ends
+            for a, a_ends in self.right_end[left] for b, b_ends in self.left_end[right])
+        if len(self.pairs) >= REMEMBERED_WORDS:
+            self.pairs.clear()
+        self.pairs[left, right] = known
         return known
 
     def prefix_counts(self, word: str) -> list[int]:
@@ -112,18 +119,20 @@ class PrefixCounter:
             self.words[word] = known
         return known
 
-    def plain_total(self, text: str) -> int:
-        """Number of tokens of a text without special strings, by its remembered words."""
+    def word_counts(self, text: str) -> list[int] | None:
+        """Token counts of the text's runs between single spaces, each with the space before it.
+
+        None if white space stands next to a space, which then belongs to no single run.
+        """
         first, *rest = text.split(" ")
         words = self.words
         try:
-            counts = sum(map(words.__getitem__, rest))
-        except (KeyError, TypeError):
-            each = [words[w] if w in words else self.after_space(w) for w in rest]
-            if None in each:
-                return self.count(text)
-            counts = sum(each)
-        return counts + self.count(first) if not first or not first[-1].isspace() else self.count(text)
+            counts = list(map(words.__getitem__, rest))
+        except KeyError:
+            counts = [words[w] if w in words else self.after_space(w) for w in rest]
+        if None in counts or first and first[-1].isspace():
+            return None
+        return [self.count(first), *counts]
 
     def pieces(self, text: str) -> Iterator[tuple[str, bool]]:
         """The text cut at special strings, which are one token each; these come with True."""
@@ -133,20 +142,32 @@ class PrefixCounter:
         else:
             yield text, False
 
-    def total(self, text: str) -> int:
-        """Number of tokens of a whole text."""
-        return sum(1 if special else self.plain_total(part) for part, special in self.pieces(text))
+    def prefix_totals(self, text: str) -> list[tuple[int, int]]:
+        """Length in characters and token count of growing prefixes, the empty one first and the whole text last.
 
-    def cut(self, text: str, budget: int) -> int:
-        """Length of the longest run of whole words from the start that takes at most ``budget`` tokens."""
-        length = 0
+        The prefixes end before each single space, or after each word where
+        white space is irregular, and around special strings.
+        """
+        length = used = 0
+        totals = [(0, 0)]
         for part, special in self.pieces(text):
-            for match in [None] if special else SPLIT.finditer(part):
-                budget -= 1 if special else self.prefix_counts(match[0])[-1]
-                if budget < 0:
-                    return length
-                length += len(part if special else match[0])
-        return length
+            if special:
+                steps = [(len(part), 1)]
+            elif counts := self.word_counts(part):
+                sizes = [len(w) + 1 for w in part.split(" ")]
+                sizes[0] -= 1
+                steps = zip(sizes, counts)
+            else:
+                steps = [(len(w), self.prefix_counts(w)[-1]) for w in SPLIT.findall(part)]
+            for size, count in steps:
+                length, used = length + size, used + count
+                totals.append((length, used))
+        return totals
+
+
+def cut(totals: list[tuple[int, int]], budget: int) -> int:
+    """Length of the longest of the prefixes that takes at most ``budget`` tokens."""
+    return totals[bisect_right(totals, budget, key=lambda t: t[1]) - 1][0]
 
 
 def count_tokens(
@@ -167,11 +188,12 @@ def count_tokens(
             out = {"doc_id": batch.column(0), "n_bytes": [], "n_tokens": []} | {f"cut_{b}": [] for b in budgets}
             for scalar in batch.column(1):
                 text = scalar.as_py() or ""
-                n = counter.total(text)
+                totals = counter.prefix_totals(text)
+                n = totals[-1][1]
                 out["n_bytes"].append(len(text.encode()))
                 out["n_tokens"].append(n)
                 for b in budgets:
-                    out[f"cut_{b}"].append(len(text) if n <= b else counter.cut(text, b))
+                    out[f"cut_{b}"].append(cut(totals, b))
             yield pa.RecordBatch.from_pydict({k: v if k == "doc_id" else pa.array(v, pa.int64()) for k, v in out.items()})
 
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
