@@ -74,6 +74,11 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return range_hashes(values, at, at + size)
 
 
+def _in_document(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Keys that also tell the documents of a block apart."""
+    return keys + doc.astype(np.uint64) * np.uint64(INVERSE)
+
+
 @dataclass
 class Units:
     """Documents side by side as units with a hash value each.
@@ -173,14 +178,16 @@ class WindowSearch:
         return np.searchsorted(units.bounds, first, "right") - 1, first, last - first + 1, anchors[first]
 
     def anchor_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``doc_id`` and ``anchor`` of every package."""
+        """``doc_id``, ``anchor`` and ``n``: how many packages of a document have an anchor."""
         for batch in batches:
             for row, _, data, offsets in text_blocks(batch.column(1)):
                 units = self.units(data, offsets)
                 doc, _, _, at = self.packages(units)
                 keys = run_hashes(units.values, self.anchor)[at]
+                _, one, n = np.unique(_in_document(keys, doc), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc + row)), pa.array(keys.view(np.int64))], ["doc_id", "anchor"])
+                    [batch.column(0).take(pa.array(doc[one] + row)), pa.array(keys[one].view(np.int64)), pa.array(n)],
+                    ["doc_id", "anchor", "n"])
 
     def package_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The packages whose anchor is listed for their document; without text where the verdict is clear."""
@@ -195,9 +202,8 @@ class WindowSearch:
                 owner = np.repeat(np.arange(last - row), np.asarray(pc.list_value_length(listed)))
                 flat = listed.flatten()
                 wanted = np.asarray(flat.field(0)).view(np.uint64)
-                mark = lambda k, d: k + d.astype(np.uint64) * np.uint64(INVERSE)  # noise only adds packages
                 frequent = np.asarray(flat.field(1).cast(pa.uint8())).astype(bool)
-                keep = np.isin(mark(key, doc), mark(wanted, owner))
+                keep = np.isin(_in_document(key, doc), _in_document(wanted, owner))
                 doc, first, count, at, key = (x[keep] for x in (doc, first, count, at, key))
                 often = np.isin(key, wanted[frequent])
                 if often.any():
@@ -227,11 +233,11 @@ class WindowSearch:
         return tuple(map(np.concatenate, zip(*parts)))
 
     def merge_equal(self, packed: list[bytes | None], ids: np.ndarray) -> None:
-        """Drop the text of packages that repeat one of an earlier document: all their windows do."""
+        """Drop the text of packages that repeat an earlier one: all their windows do."""
         seen: dict[bytes, int] = {}
         for i in np.argsort(ids, kind="stable").tolist():
-            known = seen.setdefault(packed[i], ids[i])
-            if known != ids[i]:
+            known = seen.setdefault(packed[i], i)
+            if known != i and not (self.across and ids[known] == ids[i]):
                 packed[i] = None
 
     def removed_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,12 +300,12 @@ def repeated_runs(docs: DataFrame, search: WindowSearch) -> DataFrame:
 
     ``docs`` has ``doc_id`` (bigint, unique) and ``text``.
     """
-    anchors = docs.mapInArrow(search.anchor_rows, "doc_id bigint, anchor bigint")
-    spread = F.min("doc_id") < F.max("doc_id") if search.across else F.count(F.lit(1)) > 1
-    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), spread.alias("repeated")).where("repeated")
+    anchors = docs.mapInArrow(search.anchor_rows, "doc_id bigint, anchor bigint, n bigint")
+    spread = F.min("doc_id") < F.max("doc_id") if search.across else F.sum("n") > 1
+    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n"), spread.alias("repeated")).where("repeated")
     listed = (
-        anchors.join(repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "anchor")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "frequent")).alias("anchors"))
+        anchors.drop("n").join(repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "anchor")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "frequent")).alias("anchors"))
     )
     packages = docs.join(listed, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(
         search.package_rows, "bucket bigint, doc_id bigint, first bigint, windows bigint, packed binary")
