@@ -210,11 +210,18 @@ class WindowSearch:
                     doc, first, count, key = self.split_packages(units, doc, first, count, at, key, often)
                 left, right = units.left[first], units.right[first + count + self.length - 2]
                 packed: list[bytes | None] = [units.data[a:b] for a, b in zip(left.tolist(), right.tolist())]
-                ids = batch.column(0).take(pa.array(doc + row))
-                self.merge_equal(packed, np.asarray(ids))
+                ids = np.asarray(batch.column(0))[doc + row]
+                self.merge_equal(packed, ids)
+                # Join neighbours whose verdict is clear to one row; any bucket will do for them.
+                clear = np.array([p is None for p in packed], bool)
+                joined = clear[1:] & clear[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == first[:-1] + count[:-1])
+                head = np.flatnonzero(np.r_[True, ~joined][:len(first)])
+                if len(head):
+                    count = np.add.reduceat(count, head)
+                bucket = np.where(clear, ids, key.view(np.int64))[head]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(key.view(np.int64)), ids, pa.array(first - units.bounds[doc]), pa.array(count),
-                    pa.array(packed, pa.binary())], names)
+                    pa.array(bucket), pa.array(ids[head]), pa.array((first - units.bounds[doc])[head]), pa.array(count),
+                    pa.array([packed[i] for i in head.tolist()], pa.binary())], names)
 
     def split_packages(self, units, doc, first, count, at, key, often):
         """Cut the packages marked ``often`` where the distance to the anchor passes a multiple of ``split``.
@@ -301,8 +308,9 @@ def repeated_runs(docs: DataFrame, search: WindowSearch) -> DataFrame:
     ``docs`` has ``doc_id`` (bigint, unique) and ``text``.
     """
     anchors = docs.mapInArrow(search.anchor_rows, "doc_id bigint, anchor bigint, n bigint")
-    spread = F.min("doc_id") < F.max("doc_id") if search.across else F.sum("n") > 1
-    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n"), spread.alias("repeated")).where("repeated")
+    # A document has one row for each of its anchors.
+    times = F.count(F.lit(1)) if search.across else F.sum("n")
+    repeated = anchors.groupBy("anchor").agg(times.alias("n")).where("n > 1")
     listed = (
         anchors.drop("n").join(repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "anchor")
         .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "frequent")).alias("anchors"))
