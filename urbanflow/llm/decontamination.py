@@ -23,7 +23,7 @@ UNITS = (
     "metres", "kilometer", "kilometers", "mile", "miles", "gram", "grams", "kilogram", "kilograms", "liter", "liters",
     "euro", "euros", "dollar", "dollars", "cent", "cents", "percent", "degrees",
 )
-# Benchmark windows are sent to every executor up to this many (16 bytes each);
+# Benchmark windows are sent to every executor up to this many (20 bytes each);
 # a larger benchmark is joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 2_000_000
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
@@ -56,15 +56,18 @@ def _window_hash(w: Column, i: Column) -> Column:
     return F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW_WORDS)])
 
 
-def _windows_with_values(df: DataFrame, text_col: str) -> DataFrame:
-    """One row per window: ``window`` (hash), ``at`` and ``slots``, the places and values of its placeholders."""
+def _windows_with_values(df: DataFrame, text_col: str, names: bool = True) -> DataFrame:
+    """One row per window: ``window`` (hash), ``at`` and ``slots``, the values of its placeholders.
+
+    Without ``names`` names stay as they are, as in a text all in capitals.
+    """
     w, v = F.col("_template"), F.col("_clean")
     slots = lambda i: F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1)), lambda k: F.when(
             F.get(w, i + k).isin(NAME, NUMBER, UNIT), F.get(v, i + k))), lambda x: x.isNotNull())
     entries = F.transform(_starts(w), lambda i: F.struct(
         _window_hash(w, i).alias("window"), i.alias("at"), slots(i).alias("slots")))
-    cleaned = clean(F.col(text_col))
+    cleaned = clean(F.col(text_col)) if names else F.replace(clean(F.col(text_col)), F.lit(MARK), F.lit(""))
     keep = [c for c in df.columns if c != text_col]
     return df.withColumn("_template", words(template(cleaned))).withColumn("_clean", words(cleaned)).select(
         *keep, F.inline(entries))
@@ -79,9 +82,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     item shorter than a window is found only in an equally short document; null
     and empty texts hold and leak nothing.  Repeated rows count once.
     """
-    items = materialise(_windows_with_values(benchmark.select("item_id", "text").distinct(), "text"), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
-    index = materialise(items.select("window", "item_id").distinct(), "benchmark-index")
+    questions = benchmark.select("item_id", "text").distinct()
+    items = materialise(_windows_with_values(questions, "text").union(
+        _windows_with_values(questions, "text", names=False)).distinct(), "benchmark-windows")
+    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"))
+    index = materialise(items.select("window", "item_id", F.col("at").alias("item_at")).distinct(), "benchmark-index")
     if index.count() <= MAX_BROADCAST_WINDOWS:
         index = F.broadcast(index)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

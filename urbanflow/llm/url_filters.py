@@ -25,7 +25,9 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
+# A pattern counts from this share of the judged addresses on, and from so many of them.
 MIN_SUPPORT = 0.005
+MIN_ADDRESSES = 10
 MIN_CONFIDENCE = 0.9
 BLOCKED = "verdict=block"
 
@@ -71,9 +73,11 @@ def mine_patterns(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confi
     """
     label = F.when(F.col("verdict") == "block", F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
     baskets = materialise(judged.select(F.concat("parts", label).alias("items")), "address-parts")
-    if baskets.isEmpty():
+    n = baskets.count()
+    if not n:
         return baskets.select(F.col("items").alias("parts"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(
+        itemsCol="items", minSupport=max(min_support, min(1.0, MIN_ADDRESSES / n)), minConfidence=min_confidence).fit(baskets)
     return model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
         F.col("antecedent").alias("parts"), "confidence", "support")
 
