@@ -82,7 +82,7 @@ def calendar_day_type(monday: Column, saturday: Column, sunday: Column) -> Colum
 def clock_number(clock: Column) -> Column:
     """A timetable clock ``HH:MM:SS`` read as the integer HHMMSS; null when unreadable."""
     digits = F.regexp_replace(clock, ":", "")
-    return F.when(digits.rlike("^[0-9]{1,18}$"), digits.cast("bigint"))
+    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
 
 
 def day_night(clock: Column) -> Column:
@@ -110,4 +110,4 @@ def first_non_empty(*cols: Column, default: str = "") -> Column:
 
 def integer_text(text: Column) -> Column:
     """Base-10 digit text as a bigint, null when empty, signed or not digits only."""
-    return F.when(text.rlike("^[0-9]{1,18}$"), text.cast("bigint"))
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))

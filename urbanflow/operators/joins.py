@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and the first-interval range lookup."""
+"""The first-interval range lookup."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.operators.materialise import materialise
-
-# A broadcast side is copied to every executor; keep it well inside executor memory.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself.
-
-    The side is written once to the shared folder and counted there, so the
-    decision rests on its real size and the join reads it without computing
-    it again; beyond the bound the join stays a shuffle join.
-    """
-    stored = materialise(df, "join-side")
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
 
 def first_interval(
     df: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.columns import file_stamp_text, occupancy_percent, postcode_number
 from urbanflow.operators.geo import nearest_within
-from urbanflow.operators.joins import broadcast_if_small, first_interval
+from urbanflow.operators.joins import first_interval
 from urbanflow.operators.materialise import materialise
 from urbanflow.operators.windows import rolling_pair_stats
 from urbanflow.schemas import PROCESSED, columns
@@ -211,7 +211,7 @@ def snapshot_summary(readings: DataFrame, areas: DataFrame) -> DataFrame:
         & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     rows = rows.join(
-        broadcast_if_small(areas.select("latitude", "longitude", "postal_code", "concelho", "freguesia")),
+        areas.select("latitude", "longitude", "postal_code", "concelho", "freguesia"),
         ["latitude", "longitude"], "left",
     )
     keys = ["id", "date", "street_address", "latitude", "longitude", "concelho", "freguesia", "postal_code"]
@@ -232,7 +232,7 @@ def processed_occupancy(
     areas = point_areas(readings, gazetteer, postcode_areas).select(
         "latitude", "longitude", "concelho", "freguesia", "total_spot_number"
     )
-    rolled = rolling_occupancy(readings).join(broadcast_if_small(areas), ["latitude", "longitude"], "left")
+    rolled = rolling_occupancy(readings).join(areas, ["latitude", "longitude"], "left")
     cols = columns(PROCESSED) + (["file_pos"] if keep_file_pos else [])
     return rolled.select(*cols)
 
@@ -475,7 +475,7 @@ def stamp_winners(entities: DataFrame) -> DataFrame:
     """Entities of the greatest-named file of each stamp, with the 14-digit ``stamp`` text."""
     status = readings_and_status(entities)[1]
     winners = status.where(F.col("status").isin("read", "malformed_entity")).select("file_name")
-    return entities.join(broadcast_if_small(winners), "file_name", "left_semi").withColumn(
+    return entities.join(winners, "file_name", "left_semi").withColumn(
         "stamp", file_stamp_text(F.col("file_name"))
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanflow.operators.joins import broadcast_if_small
 from urbanflow.plans.census import census_population
 from urbanflow.plans.parking import load_processed
 from urbanflow.plans.transit import transit_frequency_job
@@ -17,7 +16,7 @@ AREA = ["concelho", "freguesia"]
 
 def population_dimension(dim_location: DataFrame, population: DataFrame) -> DataFrame:
     """Census population by sex and age band attached to each location by exact area names."""
-    return dim_location.join(broadcast_if_small(population), AREA).select(
+    return dim_location.join(population, AREA).select(
         "freguesia", "locationid", "genero", "faixa_etaria", "count"
     )
 
@@ -28,7 +27,7 @@ def parking_population_join(processed: DataFrame, population: DataFrame) -> Data
     The census side (parishes x sexes x age bands of one district) is counted
     and broadcast when small, so the processed rows are not shuffled.
     """
-    return processed.join(broadcast_if_small(population), AREA).select(
+    return processed.join(population, AREA).select(
         "id", "date", "latitude", "longitude", "concelho", "freguesia", "occupied_perc_mean",
         "total_spot_number", "genero", "faixa_etaria", "count",
     )

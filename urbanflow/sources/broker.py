@@ -42,8 +42,10 @@ def http_fetch(url: str, params: dict, timeout: float = 50.0) -> tuple[list[dict
     """One page of entities and the total count reported by the broker."""
     query = urllib.parse.urlencode({**params, "options": "count"})
     with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
-        total = int(resp.headers.get("Fiware-Total-Count", "0"))
-        return json.loads(resp.read().decode("utf-8")), total
+        total = resp.headers.get("Fiware-Total-Count")
+        if total is None:
+            raise ValueError(f"{url} did not report how many entities there are")
+        return json.loads(resp.read().decode("utf-8")), int(total)
 
 
 def _resolve(name: str | None) -> Fetch:

@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanflow.functions.columns import file_stamp, file_stamp_text, stamp_time
-from urbanflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from urbanflow.operators.materialise import materialise
 from urbanflow.schemas import READINGS, columns
 
@@ -122,28 +121,14 @@ def flatten_entities(entities: DataFrame, stamp: Column) -> DataFrame:
     )
 
 
-def accepted_readings(entities: DataFrame, status: DataFrame, max_broadcast_files: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def accepted_readings(entities: DataFrame, status: DataFrame) -> DataFrame:
     """Flat readings of every file whose status is ``read``.
 
-    When the accepted files are few enough (counted on the small file table),
-    the entities meet them in a broadcast join that also carries each file's
-    parsed stamp, so no entity row parses its file name.  Beyond that bound
-    the rejected files, which are few, are removed with an anti-join (itself
-    broadcast when small) and the stamp is parsed per row.  No entity row is
-    shuffled either way.
+    The join with the accepted files carries each file's parsed stamp, so no
+    entity row parses its file name.
     """
     read_files = status.where(F.col("status") == "read").select("file_name", F.col("stamp").alias("_stamp"))
-    read_files = materialise(read_files, "read-files")
-    if read_files.count() <= max_broadcast_files:
-        kept = entities.join(F.broadcast(read_files), "file_name")
-        readings = flatten_entities(kept, F.col("_stamp"))
-    else:
-        rejected = status.where(F.col("status") != "read").select("file_name")
-        kept = entities.join(broadcast_if_small(rejected), "file_name", "left_anti").withColumn(
-            "_stamp_text", file_stamp_text(F.col("file_name"))
-        )
-        readings = flatten_entities(kept, stamp_time(F.col("_stamp_text")))
-    return readings.select(*columns(READINGS))
+    return flatten_entities(entities.join(read_files, "file_name"), F.col("_stamp")).select(*columns(READINGS))
 
 
 def readings_and_status(entities: DataFrame, store: bool = False) -> tuple[DataFrame, DataFrame]:
