@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm.text import read_table, words
+from urbanflow.llm.text import WORD, read_table, words
 from urbanflow.operators.materialise import materialise
 
 # One changed word in five leaves lines four fifths alike; shorter lines must be equal.
@@ -27,8 +27,26 @@ def _place(doc_id: Column, line: Column) -> Column:
     return (doc_id.cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + line).cast(_PLACE)
 
 
-def _without(values: Column, i: Column) -> Column:
-    return F.concat(F.slice(values, 1, i), F.slice(values, i + 2, F.size(values)))
+def _placed(values: Column) -> Column:
+    """A hash of every word with its place; together (by exclusive or) they tell one word list from another."""
+    return F.transform(values, lambda word, i: F.xxhash64(i, word))
+
+
+def _together(hashes: Column, start: Column) -> Column:
+    return F.aggregate(hashes, start, lambda total, h: total.bitwiseXOR(h))
+
+
+def _deletions(values: Column) -> Column:
+    """For each word of a list, the hash that the list has without it.
+
+    Leaving out the next word instead of this one changes a single place, so
+    every hash follows from the one before it.
+    """
+    moved_up = _placed(F.slice(values, 2, F.size(values)))
+    changes = F.zip_with(F.slice(_placed(values), 1, F.size(values) - 1), moved_up, lambda a, b: a.bitwiseXOR(b))
+    return F.aggregate(
+        changes, F.array(_together(moved_up, F.lit(0).cast("bigint"))),
+        lambda found, change: F.array_append(found, F.element_at(found, -1).bitwiseXOR(change)))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -42,29 +60,32 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 
 def _halves(w: Column) -> Column:
-    """Hashes of the halves that a line may share with a line one edit away."""
+    """Hashes of the halves that a line may share with a line one edit away.
+
+    In this order: the start and the end of half the words rounded down, then
+    both rounded up where that differs.
+    """
     n = F.size(w)
     shorter, longer = F.floor(n / 2).cast("int"), F.floor((n + 1) / 2).cast("int")
-    pair = lambda k: F.array(*[
-        F.struct(F.xxhash64(F.lit(head), k, part).alias("half"), k.alias("size"), F.lit(head).alias("head"))
-        for head, part in ((True, F.slice(w, 1, k)), (False, F.slice(w, n - k + 1, k)))])
+    pair = lambda k: [F.xxhash64(F.lit(True), k, F.slice(w, 1, k)), F.xxhash64(F.lit(False), k, F.slice(w, n - k + 1, k))]
     return F.when(n >= MIN_WORDS_FOR_EDIT, F.when(
-        shorter == longer, pair(shorter)).otherwise(F.concat(pair(shorter), pair(longer))))
+        shorter == longer, F.array(*pair(shorter))).otherwise(F.array(*pair(shorter), *pair(longer))))
 
 
-def _variants(w: Column, half: Column, size: Column, head: Column) -> Column:
+def _variants(w: Column, half: Column, which: Column) -> Column:
     """Hashes under which a line meets lines one edit away that share the given half.
 
-    ``role`` tells what was deleted: a line with a word deleted and ``longer``
-    meets a whole ``shorter`` line, and ``same`` meets ``same`` with the word
-    deleted at the same place.
+    ``which`` is the place of the half in :func:`_halves`.  ``role`` tells what
+    was deleted: a line with a word deleted and ``longer`` meets a whole
+    ``shorter`` line, and ``same`` meets ``same`` with the word deleted at the
+    same place.
     """
     n = F.size(w)
+    size, head = F.floor((n + F.when(which < 2, 0).otherwise(1)) / 2).cast("int"), which % 2 == 0
     rest = F.when(head, F.slice(w, size + 1, n)).otherwise(F.slice(w, 1, n - size))
     entry = lambda role, *parts: F.struct(F.xxhash64(half, *parts).alias("variant"), F.lit(role).alias("role"))
-    remainders = F.transform(F.sequence(F.lit(0), F.size(rest) - 1), lambda i: F.xxhash64(_without(rest, i)))
-    deleted = F.flatten(F.transform(remainders, lambda r, i: F.array(entry("same", n, i, r), entry("longer", n, F.lit(-1), r))))
-    whole = F.array(entry("shorter", n + 1, F.lit(-1), F.xxhash64(rest)))
+    deleted = F.flatten(F.transform(_deletions(rest), lambda r, i: F.array(entry("same", n, i, r), entry("longer", n, F.lit(-1), r))))
+    whole = F.array(entry("shorter", n + 1, F.lit(-1), _together(_placed(rest), F.lit(0).cast("bigint"))))
     none = F.slice(whole, 1, 0)
     return F.concat(
         F.when(size == F.floor(n / 2), deleted).otherwise(none), F.when(size == F.floor((n + 1) / 2), whole).otherwise(none))
@@ -80,8 +101,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), "\n").alias("text_lines"))
     lines = materialise(
-        texts.select("doc_id", F.posexplode("text_lines").alias("line", "text")).select("doc_id", "line", words(F.col("text")).alias("w"))
-        .where(F.size("w") > 0)
+        texts.select("doc_id", F.posexplode("text_lines").alias("line", "text")).where(F.col("text").rlike(WORD))
+        .select("doc_id", "line", words(F.col("text")).alias("w"))
         .select("doc_id", "line", F.xxhash64("w").alias("content"), _halves(F.col("w")).alias("halves")), "lines")
     place = _place(F.col("doc_id"), F.col("line"))
     first = lines.groupBy("content").agg(F.min(place).alias("place"))
@@ -89,17 +110,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # The first of equal lines stands for all; keep the halves it shares with another line.
     halves = (
         lines.where(F.col("halves").isNotNull()).withColumn("at", place).join(first, "content").where(F.col("at") == F.col("place"))
-        .select("doc_id", "line", F.inline("halves"))
+        .select("doc_id", "line", F.posexplode("halves").alias("which", "half"))
     )
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    wanted = halves.join(shared, "half").groupBy("doc_id").agg(F.collect_list(F.struct("line", "half", "size", "head")).alias("wanted"))
+    wanted = halves.join(shared, "half").groupBy("doc_id").agg(F.collect_list(F.struct("line", "half", "which")).alias("wanted"))
     candidates = materialise(
         wanted.join(texts, "doc_id").select("doc_id", "text_lines", F.inline("wanted"))
         .select(_place(F.col("doc_id"), F.col("line")).alias("place"), words(F.get("text_lines", F.col("line"))).alias("w"),
-                "half", "size", "head"), "candidate-lines")
+                "half", "which"), "candidate-lines")
 
     variants = materialise(candidates.select(
-        "place", F.inline(_variants(F.col("w"), F.col("half"), F.col("size"), F.col("head")))), "line-variants")
+        "place", F.inline(_variants(F.col("w"), F.col("half"), F.col("which")))), "line-variants")
     earliest = variants.groupBy("variant").agg(
         F.min(F.when(F.col("role") != "longer", F.col("place"))).alias("for_longer"),
         F.min(F.when(F.col("role") != "shorter", F.col("place"))).alias("for_others"),
@@ -129,13 +150,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text stays null.  Ids must be unique whole numbers.
     """
     removed = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
-    lines = F.split(F.col(text_col), "\n")
+    lines = F.col("_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return docs.drop("n_lines", "n_removed").join(removed, F.col(id_col) == F.col("_id"), "left").withColumns({
+    joined = docs.drop("n_lines", "n_removed").join(removed, F.col(id_col) == F.col("_id"), "left")
+    return joined.withColumn("_lines", F.split(F.col(text_col), "\n")).withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0)), text_col: text,
-    }).drop("_id", "_removed")
+    }).drop("_id", "_removed", "_lines")
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
