@@ -33,7 +33,9 @@ def stamp_time(s: Column) -> Column:
     def part(pos: int, length: int) -> Column:
         return F.substring(s, pos, length).cast("int")
 
-    return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
+    # Second 60 would roll over into the next minute.
+    return F.when(part(13, 2) < 60, F.try_make_timestamp_ntz(
+        part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2)))
 
 
 def occupancy_percent(occupied: Column, total: Column) -> Column:

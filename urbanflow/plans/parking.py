@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanflow.functions.columns import file_stamp_text, occupancy_percent, postcode_number
@@ -112,6 +112,35 @@ def rolling_occupancy(readings: DataFrame) -> DataFrame:
     )
 
 
+def full_periods(readings: DataFrame) -> DataFrame:
+    """The periods in which a bay stayed full: ``id, started_at, last_full_at, freed_at, readings``.
+
+    Readings without an occupied count or a positive total say nothing and are
+    skipped.  ``freed_at`` is null while no later reading shows a free spot.
+    Expects one reading per bay and time, so a bay's history is as long as the
+    number of snapshots.
+    """
+    history = Window.partitionBy("id").orderBy("date")
+    full = F.col("occupied_spot_number") >= F.col("total_spot_number")
+    told = readings.where(F.col("id").isNotNull() & F.col("occupied_spot_number").isNotNull() & (F.col("total_spot_number") > 0))
+    return (
+        told.select(
+            "id", "date", full.alias("full"), F.lead("date").over(history).alias("next"),
+            F.count_if(~full).over(history).alias("free_before"))
+        .where("full").groupBy("id", "free_before")
+        .agg(F.min("date").alias("started_at"), F.max("date").alias("last_full_at"),
+             F.max_by("next", "date").alias("freed_at"), F.count(F.lit(1)).alias("readings"))
+        .drop("free_before")
+    )
+
+
+def geojson_points(entities: DataFrame) -> DataFrame:
+    """``latitude`` and ``longitude`` of entities whose ``location`` is GeoJSON text; null where missing."""
+    coordinates = F.from_json("location", "coordinates ARRAY<DOUBLE>")["coordinates"]
+    return entities.select(
+        "file_name", "file_pos", F.get(coordinates, 1).alias("latitude"), F.get(coordinates, 0).alias("longitude"))
+
+
 def location_capacity(readings: DataFrame) -> DataFrame:
     """Per exact coordinate, the first non-null total in (date, file_pos) order."""
     known = F.when(F.col("total_spot_number").isNotNull(), F.struct("date", "file_pos"))
@@ -401,6 +430,14 @@ def rolling_occupancy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rolling_occupancy(snapshot_readings_job(spark, sf_dir))
 
 
+def bay_full_periods_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return full_periods(deduplicated_readings(load_readings(spark, sf_dir)[0]))
+
+
+def geojson_points_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return geojson_points(unwrapped_entities_job(spark, sf_dir))
+
+
 def location_capacity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return location_capacity(snapshot_readings_job(spark, sf_dir))
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanflow.plans import air, parking
 from urbanflow.plans.census import census_population
 from urbanflow.plans.parking import load_processed
 from urbanflow.plans.transit import transit_frequency_job
 from urbanflow.plans.warehouse import location_dimension
+from urbanflow.schemas import POLLUTANTS
 from urbanflow.sources.tables import Tables
 
 AREA = ["concelho", "freguesia"]
@@ -61,6 +63,29 @@ def _population(spark, sf_dir):
     return census_population(Tables(spark, sf_dir).census_values)
 
 
+def air_parking_correlation(hourly: DataFrame, readings: DataFrame) -> DataFrame:
+    """Correlation of each station's hourly pollutant means with the city's parking occupancy in the same hour.
+
+    ``readings`` carry ``occupied_perc``.  ``hours`` counts the hours known on
+    both sides; the correlation is null under two of them or when a side is constant.
+    """
+    occupancy = readings.groupBy(F.to_date("date").alias("date"), F.hour("date").alias("hour")).agg(
+        F.avg("occupied_perc").alias("occupancy"))
+    values = hourly.join(occupancy, ["date", "hour"], "left").select("Location_ID", "occupancy", F.inline(F.array(*[
+            F.struct(F.lit(p).alias("pollutant"), F.col(f"{p}_mean_hour").alias("mean")) for p in POLLUTANTS])))
+    mean = F.when(F.col("occupancy").isNotNull(), F.col("mean"))
+    varies = lambda c: F.max(c) - F.min(c) > 1e-9
+    return values.groupBy("Location_ID", "pollutant").agg(
+        F.count("occupancy").alias("hours"),
+        F.when(varies(mean) & varies(F.col("occupancy")), F.try_divide(
+            F.covar_pop(mean, "occupancy"), F.stddev_pop(mean) * F.stddev_pop("occupancy"))).alias("correlation"))
+
+
+def air_parking_correlation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    readings = parking.with_percent(parking.load_readings(spark, sf_dir)[0])
+    return air_parking_correlation(air.air_quality_hourly_job(spark, sf_dir), readings)
+
+
 def population_dimension_job(spark, sf_dir: str) -> DataFrame:
     return population_dimension(location_dimension(load_processed(spark, sf_dir)), _population(spark, sf_dir))
 

@@ -70,11 +70,22 @@ def snapshot_files(entities: DataFrame, store: bool = False) -> DataFrame:
     )
 
 
+def damaged_snapshot_files(damaged: DataFrame) -> DataFrame:
+    """Files without entities in the shape of :func:`snapshot_files`; those that are no JSON array count as malformed."""
+    return damaged.select(
+        "file_name",
+        file_stamp(F.col("file_name")).alias("stamp"),
+        F.lit(0).cast("bigint").alias("entity_count"),
+        "landed_at",
+        (F.col("reason") == "unparsable").alias("malformed"),
+    )
+
+
 def file_status(files: DataFrame) -> DataFrame:
     """Give each file of :func:`snapshot_files` its ``status``.
 
     ``unstamped``, ``superseded`` (a greater name shares its stamp),
-    ``malformed_entity`` or ``read``.  Unstamped files bypass the per-stamp
+    ``unparsable``, ``no_entities``, ``malformed_entity`` or ``read``.  Unstamped files bypass the per-stamp
     join, so a flood of them never lands in one task.
     """
     stamped = files.where(F.col("stamp").isNotNull())
@@ -82,6 +93,7 @@ def file_status(files: DataFrame) -> DataFrame:
     stamped = stamped.join(winners, "stamp").withColumn(
         "status",
         F.when(F.col("file_name") < F.col("_winner"), F.lit("superseded"))
+        .when(F.col("entity_count") == 0, F.when(F.col("malformed"), "unparsable").otherwise("no_entities"))
         .when(F.col("malformed"), F.lit("malformed_entity"))
         .otherwise(F.lit("read")),
     )
@@ -92,7 +104,7 @@ def file_status(files: DataFrame) -> DataFrame:
 
 def quarantined(status: DataFrame) -> DataFrame:
     """Files the readings job rejects, with ``reason``; superseded files are not listed."""
-    return status.where(F.col("status").isin("unstamped", "malformed_entity")).select(
+    return status.where(~F.col("status").isin("read", "superseded")).select(
         "file_name", F.col("status").alias("reason"), "entity_count"
     )
 
@@ -131,15 +143,20 @@ def accepted_readings(entities: DataFrame, status: DataFrame) -> DataFrame:
     return flatten_entities(entities.join(read_files, "file_name"), F.col("_stamp")).select(*columns(READINGS))
 
 
-def readings_and_status(entities: DataFrame, store: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(readings, status)`` of a set of landed entities.
+def readings_and_status(
+    entities: DataFrame, store: bool = False, damaged: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``(readings, status)`` of a set of landed entities and, where given, the files without any.
 
     With ``store`` the readings are written once to the shared folder,
     which cuts the lineage for long pipelines.  By default they are not: a
     column-pruned Parquet scan per branch measured cheaper than writing and
     re-reading the checkpoint.
     """
-    status = file_status(snapshot_files(entities, store=True))
+    files = snapshot_files(entities, store=True)
+    if damaged is not None:
+        files = files.unionByName(damaged_snapshot_files(damaged))
+    status = file_status(files)
     readings = accepted_readings(entities, status)
     if store:
         readings = materialise(readings, "readings")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.schemas import struct
 
-STAMP_DIR = r"/([0-9]{14})/[^/]*$"
+STAMP_DIR = r"/([0-9]{14})/(?:[^/]+=[^/]*/)*[^/]*$"
 
 
 def run_stamp(now: dt.datetime) -> str:
