@@ -14,6 +14,7 @@ import json
 import os
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -26,7 +27,7 @@ from urbanflow.llm.text import read_table
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TOKEN_LIMIT = 512
-# Words remembered per task; beyond it the memory is emptied and filled anew.
+# Words remembered per Python worker; beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 1_500_000
 TAIL = 3
 NEVER = 1 << 40
@@ -165,6 +166,12 @@ class PrefixCounter:
         return totals
 
 
+@lru_cache(maxsize=1)
+def shared_counter(vocabulary: str) -> PrefixCounter:
+    """The counter of a vocabulary; the tasks that a Python worker runs in turn share its memory of words."""
+    return PrefixCounter(vocabulary)
+
+
 def cut(totals: list[tuple[int, int]], budget: int) -> int:
     """Length of the longest of the prefixes that takes at most ``budget`` tokens."""
     return totals[bisect_right(totals, budget, key=lambda t: t[1]) - 1][0]
@@ -183,7 +190,7 @@ def count_tokens(
     budgets = list(budgets)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(shared.value)
+        counter = shared_counter(shared.value)
         for batch in rows:
             out = {"doc_id": batch.column(0), "n_bytes": [], "n_tokens": []} | {f"cut_{b}": [] for b in budgets}
             for scalar in batch.column(1):
