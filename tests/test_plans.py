@@ -160,6 +160,12 @@ def test_air_hourly_and_daily(spark):
     assert ("nan", 9) in hourly
     daily = {r.Location_ID: (r.ID, r.no2_min_day, r.no2_max_day) for r in air.daily_extremes(complete).collect()}
     assert daily == {"B": (0, 7.0, 7.0), "A": (1, 5.0, 30.0), "nan": (2, 1.0, 1.0)}
+    attached = {r.sheet_row: (r.no2, r.no2_mean_hour, r.no2_min_day, r.no2_max_day)
+                for r in air.group_stats_attached(complete).collect()}
+    assert attached == {1: (7.0, 7.0, 7.0, 7.0), 2: (10.0, 20.0, 5.0, 30.0), 3: (30.0, 20.0, 5.0, 30.0),
+                        5: (5.0, 5.0, 5.0, 30.0), 6: (1.0, 1.0, 1.0, 1.0)}
+    first = {(r.Location_ID, r.sheet_row) for r in air.first_per_station_day(complete).collect()}
+    assert first == {("B", 1), ("A", 2), ("nan", 6)}
 
 
 def test_transit_day_types_and_stop_join(spark):
