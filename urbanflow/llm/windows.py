@@ -34,6 +34,9 @@ BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 21
 # Anchors that occur more often than this are split by what surrounds them.
 FREQUENT = 20_000
+# The part of a hash that serves as anchor and bucket number.  Different runs with one number only
+# meet in a bucket, where whole windows are compared; short numbers make the shuffles smaller.
+NUMBER_BITS = np.uint64((1 << 48) - 1)
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -74,6 +77,11 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return range_hashes(values, at, at + size)
 
 
+def run_numbers(values: np.ndarray, size: int) -> np.ndarray:
+    """The anchor or bucket number of the ``size`` values from each position on."""
+    return run_hashes(values, size) & NUMBER_BITS
+
+
 def _in_document(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Keys that also tell the documents of a block apart."""
     return keys + doc.astype(np.uint64) * np.uint64(INVERSE)
@@ -183,7 +191,7 @@ class WindowSearch:
             for row, _, data, offsets in text_blocks(batch.column(1)):
                 units = self.units(data, offsets)
                 doc, _, _, at = self.packages(units)
-                keys = run_hashes(units.values, self.anchor)[at]
+                keys = run_numbers(units.values, self.anchor)[at]
                 _, one, n = np.unique(_in_document(keys, doc), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(doc[one] + row)), pa.array(keys[one].view(np.int64)), pa.array(n)],
@@ -197,12 +205,12 @@ class WindowSearch:
             for row, last, data, offsets in text_blocks(batch.column(1)):
                 units = self.units(data, offsets)
                 doc, first, count, at = self.packages(units)
-                key = run_hashes(units.values, self.anchor)[at]
+                key = run_numbers(units.values, self.anchor)[at]
                 listed = batch.column(2)[row:last]
                 owner = np.repeat(np.arange(last - row), np.asarray(pc.list_value_length(listed)))
-                flat = listed.flatten()
-                wanted = np.asarray(flat.field(0)).view(np.uint64)
-                frequent = np.asarray(flat.field(1).cast(pa.uint8())).astype(bool)
+                flat = np.asarray(listed.flatten())
+                frequent = flat < 0
+                wanted = np.where(frequent, ~flat, flat).view(np.uint64)
                 keep = np.isin(_in_document(key, doc), _in_document(wanted, owner))
                 doc, first, count, at, key = (x[keep] for x in (doc, first, count, at, key))
                 often = np.isin(key, wanted[frequent])
@@ -229,7 +237,7 @@ class WindowSearch:
         The windows of a piece share a run of ``length - split + 1`` units,
         whose hash becomes the bucket.
         """
-        core = run_hashes(units.values, self.length - self.split + 1)
+        core = run_numbers(units.values, self.length - self.split + 1)
         parts = [(doc[~often], first[~often], count[~often], key[~often])]
         doc, first, count, at = doc[often], first[often], count[often], at[often]
         for piece in range(-(-(self.length - self.anchor + 1) // self.split)):
@@ -312,8 +320,10 @@ def repeated_runs(docs: DataFrame, search: WindowSearch) -> DataFrame:
     times = F.count(F.lit(1)) if search.across else F.sum("n")
     repeated = anchors.groupBy("anchor").agg(times.alias("n")).where("n > 1")
     listed = (
-        anchors.drop("n").join(repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "anchor")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "frequent")).alias("anchors"))
+        anchors.drop("n").join(repeated, "anchor")
+        # Frequent anchors are listed with their bits inverted, which makes them negative.
+        .withColumn("anchor", F.when(F.col("n") > FREQUENT, F.bitwise_not("anchor")).otherwise(F.col("anchor")))
+        .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     )
     packages = docs.join(listed, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(
         search.package_rows, "bucket bigint, doc_id bigint, first bigint, windows bigint, packed binary")
