@@ -62,24 +62,25 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run ``values[start:end]`` that depends on its content and order only."""
+def _prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the values weighted by position, and the factors that take the weight of a position back."""
     n = 1 << max(20, int(len(values)).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(n, BASE)[:len(values)], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * _powers(n, INVERSE)[starts])
+    return sums, _powers(n, INVERSE)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``values[start:end]`` that depends on its content and order only."""
+    sums, back = _prefix_sums(values)
+    return scramble((sums[ends] - sums[starts]) * back[starts])
 
 
 def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` values from each position on."""
     n = max(0, len(values) - size + 1)
-    at = np.arange(n)
-    return range_hashes(values, at, at + size)
-
-
-def run_numbers(values: np.ndarray, size: int) -> np.ndarray:
-    """The anchor or bucket number of the ``size`` values from each position on."""
-    return run_hashes(values, size) & NUMBER_BITS
+    sums, back = _prefix_sums(values)
+    return scramble((sums[size:size + n] - sums[:n]) * back[:n])
 
 
 def _in_document(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -161,12 +162,12 @@ class WindowSearch:
     across: bool
     judge: Callable[[list[bytes], np.ndarray], np.ndarray]
 
-    def packages(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Consecutive windows with one anchor: document, first window, their number, and anchor position."""
+    def packages(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Consecutive windows with one anchor: document, first window, their number, anchor position and anchor."""
         width = self.length - self.anchor + 1
         hashes = run_hashes(units.values, self.anchor)
         if len(hashes) < width:
-            return (np.zeros(0, np.int64),) * 4
+            return *(np.zeros(0, np.int64),) * 4, np.zeros(0, np.uint64)
         best = (hashes & ~LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
         covered = 1
         while covered < width:  # smallest of `covered` neighbours -> of up to twice as many
@@ -183,15 +184,15 @@ class WindowSearch:
         change = np.r_[True, anchors[1:] != anchors[:-1]]
         first = np.flatnonzero(valid & (change | np.r_[True, ~valid[:-1]]))
         last = np.flatnonzero(valid & np.r_[change[1:] | ~valid[1:], True])
-        return np.searchsorted(units.bounds, first, "right") - 1, first, last - first + 1, anchors[first]
+        at = anchors[first]
+        return np.searchsorted(units.bounds, first, "right") - 1, first, last - first + 1, at, hashes[at] & NUMBER_BITS
 
     def anchor_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``doc_id``, ``anchor`` and ``n``: how many packages of a document have an anchor."""
         for batch in batches:
             for row, _, data, offsets in text_blocks(batch.column(1)):
                 units = self.units(data, offsets)
-                doc, _, _, at = self.packages(units)
-                keys = run_numbers(units.values, self.anchor)[at]
+                doc, _, _, _, keys = self.packages(units)
                 _, one, n = np.unique(_in_document(keys, doc), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(doc[one] + row)), pa.array(keys[one].view(np.int64)), pa.array(n)],
@@ -204,8 +205,7 @@ class WindowSearch:
             batch = batch.filter(pc.greater(pc.fill_null(pc.list_value_length(batch.column(2)), 0), 0))
             for row, last, data, offsets in text_blocks(batch.column(1)):
                 units = self.units(data, offsets)
-                doc, first, count, at = self.packages(units)
-                key = run_numbers(units.values, self.anchor)[at]
+                doc, first, count, at, key = self.packages(units)
                 listed = batch.column(2)[row:last]
                 owner = np.repeat(np.arange(last - row), np.asarray(pc.list_value_length(listed)))
                 flat = np.asarray(listed.flatten())
@@ -237,7 +237,7 @@ class WindowSearch:
         The windows of a piece share a run of ``length - split + 1`` units,
         whose hash becomes the bucket.
         """
-        core = run_numbers(units.values, self.length - self.split + 1)
+        core = run_hashes(units.values, self.length - self.split + 1) & NUMBER_BITS
         parts = [(doc[~often], first[~often], count[~often], key[~often])]
         doc, first, count, at = doc[often], first[often], count[often], at[often]
         for piece in range(-(-(self.length - self.anchor + 1) // self.split)):
