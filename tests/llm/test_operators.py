@@ -228,7 +228,8 @@ def test_url_rules_and_patterns(spark):
     urls = ["https://WWW.Example.org/es/1?x", "http://example.org/en/12", "http://example.org/en/2", "http://a.com/de/x", "http://com/fr/",
             "http://xcom/de/", "no scheme", None, "http://a.org", "http://b.net/de/1", "http://b.net/en/1"] + [f"http://h{i}.com/de/{i}" for i in range(30)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
-    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filters.judge_pages(pages).collect()}
+    texts = pages.select("url", F.col("url").contains("/de/").alias("bad"))
+    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filters.judge_pages(pages, texts).collect()}
     assert found[0] == ("www.example.org", "/es/1", "example.org/es/", "block")
     assert found[1][2:] == ("example.org/en/1", "block") and found[2][2:] == ("org/", "allow")
     assert found[3][2:] == ("com/de/", "block") and found[4][2:] == ("com/fr/", "allow")
@@ -236,6 +237,26 @@ def test_url_rules_and_patterns(spark):
     assert found[9][2:] == (None, "block") and found[10][2:] == (None, "allow")  # folder "de" implies a blocked page
 
 
+def test_url_patterns_come_from_bad_texts_and_not_from_the_rules(spark, tmp_path):
+    # Made up for the test: running text and shouted text, as documents and as pages.
+    rng = np.random.default_rng(4)
+    words = ["river", "stone", "of", "the", "walks", "slowly", "and", "green"]
+    text = lambda good: " ".join(rng.choice(words, 60)) if good else " ".join(rng.choice(words, 60)).upper().replace(" ", "!! ")
+    languages = ["en", "de", "es", "fr"]
+    urls = [f"http://a{i}.example.org/es/{i}" for i in range(40)]  # a rule blocks them, though their texts are good
+    urls += [f"http://{host}{i}.net/{languages[i % 4]}/{i}" for host in ("clean.b", "shout.c") for i in range(40)]
+    page = lambda url: f"<html><head><title>A</title></head><nav>MENU!!</nav><p>{text('shout' not in url)}</p></html>"
+    tables = {
+        "documents": spark.createDataFrame([(i, text(i % 2)) for i in range(200)], "doc_id bigint, text string"),
+        "labels": spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int"),
+        "pages": spark.createDataFrame([(i, u, page(u)) for i, u in enumerate(urls)], "page_id bigint, url string, html string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.page_id: r.verdict for r in url_filters.url_filters_job(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(120)] == ["block"] * 40 + ["allow"] * 40 + ["block"] * 40
+
+
 def test_benchmark_leaks(spark):
     # Made up for the test.
     question = "Last week Anna bought 12 apples and 7 pears, then gave Anna's friend 12 plums at the market near home."
@@ -255,6 +276,6 @@ def test_empty_tables(spark, nothing):
         substring_dedup.remove_repeated_passages(nothing), source_mixing.mixing_plan(nothing, F.lit(1)),
         quality_rules.judge(nothing, labels), simhash_dedup.near_duplicate_groups(nothing),
         decontamination.leaked_items(nothing, spark.createDataFrame([], "item_id bigint, text string")),
-        url_filters.judge_pages(nothing.withColumn("url", F.lit("http://a.com/"))),
+        url_filters.judge_pages(nothing.withColumn("url", F.lit("http://a.com/")), spark.createDataFrame([], "url string, bad boolean")),
     ):
         assert result.collect() == []

@@ -111,11 +111,12 @@ def fit(counts: np.ndarray, labels: np.ndarray) -> Model:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    examples_per_label: int = EXAMPLES_PER_LABEL) -> DataFrame:
+                    examples_per_label: int = EXAMPLES_PER_LABEL, examples: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for better) of every document.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are
-    ignored.  The model is fitted on at most ``examples_per_label`` examples of
+    ignored.  They belong to ``examples``, documents with ``doc_id`` and ``text``, or
+    else to ``docs`` themselves.  The model is fitted on at most ``examples_per_label`` examples of
     each label, drawn by a hash of the id.  Only the text decides a score; a null
     text counts as empty.  Without labels every score is 0.5.
     """
@@ -131,13 +132,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], ["label", "counts"])
 
     # `chosen` has at most twice `examples_per_label` rows.
-    examples = rows.join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(
+    known = (rows if examples is None else examples).join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(
         counted, "label int, counts binary").toArrow()
-    if not len(examples):
+    if not len(known):
         return rows.select("doc_id", F.lit(0.5).alias("score"))
-    matrix = np.frombuffer(b"".join(examples["counts"].to_pylist()), np.float32).reshape(-1, N_TERMS)
-    order = np.lexsort((matrix @ np.arange(1, N_TERMS + 1) % 9973, np.asarray(examples["label"])))
-    shared = docs.sparkSession.sparkContext.broadcast(fit(matrix[order], np.asarray(examples["label"])[order]))
+    matrix = np.frombuffer(b"".join(known["counts"].to_pylist()), np.float32).reshape(-1, N_TERMS)
+    order = np.lexsort((matrix @ np.arange(1, N_TERMS + 1) % 9973, np.asarray(known["label"])))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(matrix[order], np.asarray(known["label"])[order]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

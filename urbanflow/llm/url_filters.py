@@ -2,9 +2,11 @@
 
 Explicit rules come first: a rule names a host, with all its subdomains, and
 the start of a path, and the longest fitting rule decides.  Pages that no rule
-fits are judged by what blocked addresses have in common: frequent-pattern
-mining over the parts of the judged addresses yields combinations that imply
-"block" with high confidence, and a page that has all parts of one is blocked.
+fits are judged by what the addresses of bad pages have in common.  Whether a
+page is bad is read off its own text, never off the rules, which would only
+repeat themselves.  Frequent-pattern mining over the parts of the addresses
+yields combinations that imply a bad page with high confidence, and a page that
+has all parts of one is blocked.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanflow.llm.quality_classifier import score_documents
 from urbanflow.llm.text import read_table
 from urbanflow.operators.materialise import materialise
 
@@ -25,11 +28,13 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-# A pattern counts from this share of the judged addresses on, and from so many of them.
+# A pattern counts from this share of the addresses with a known text on, and from so many of them.
 MIN_SUPPORT = 0.005
 MIN_ADDRESSES = 10
 MIN_CONFIDENCE = 0.9
-BLOCKED = "verdict=block"
+BAD = "text=bad"
+# What a reader does not see, and the parts around the text of a page.
+UNREAD = r"(?is)<!--.*?-->|<(script|style|head|nav|header|footer|aside)\b.*?</\1\s*>"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -66,25 +71,36 @@ def address_parts(url: Column, host: Column, path: Column) -> Column:
     ))
 
 
+def page_text(html: Column) -> Column:
+    """The text of a page without menus and footers: a line for each paragraph, heading, row or list item."""
+    lines = F.regexp_replace(F.regexp_replace(html, UNREAD, " "), r"(?i)</?(?:p|br|div|h[1-6]|li|tr)\b[^>]*>", "\n")
+    text = F.regexp_replace(lines, "<[^>]*>", "")
+    for name, character in {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&nbsp;": " ", "&amp;": "&"}.items():
+        text = F.replace(text, F.lit(name), F.lit(character))
+    return F.trim(F.regexp_replace(text, r"\n\s*\n", "\n"), F.lit(" \n"))
+
+
 def mine_patterns(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """``parts``, ``confidence`` and ``support`` of the combinations that imply a blocked address.
+    """``parts``, ``confidence`` and ``support`` of the combinations that imply a bad page.
 
-    ``judged`` has ``parts`` and ``verdict``, one row per address.  Without rows there are no patterns.
+    ``judged`` has ``parts`` and ``bad``, one row per address.  Without rows there are no patterns.
     """
-    label = F.when(F.col("verdict") == "block", F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
     baskets = materialise(judged.select(F.concat("parts", label).alias("items")), "address-parts")
     n = baskets.count()
     if not n:
         return baskets.select(F.col("items").alias("parts"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))
     model = FPGrowth(
         itemsCol="items", minSupport=max(min_support, min(1.0, MIN_ADDRESSES / n)), minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
+    return model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
         F.col("antecedent").alias("parts"), "confidence", "support")
 
 
-def judge_pages(pages: DataFrame, rules: Mapping[str, str] = RULES, url_col: str = "url") -> DataFrame:
+def judge_pages(pages: DataFrame, texts: DataFrame, rules: Mapping[str, str] = RULES, url_col: str = "url") -> DataFrame:
     """Add ``host, path, rule, verdict`` and ``confidence`` to every page.
 
+    ``texts`` has ``url`` and ``bad``, whether the text found there is bad; an address
+    with several texts is bad when most of them are.
     ``rule`` is the longest fitting one, null if none fits.  Then the verdict is
     "block" when the address holds a mined pattern, with the confidence of the best
     one, else "allow".  An address that is null or has no host is allowed.
@@ -96,7 +112,9 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str] = RULES, url_col: str
     urls = materialise(
         parsed.where(F.col(url_col).isNotNull()).select(F.col(url_col).alias("_url"), "host", "path", "_rule").distinct()
         .select("_url", address_parts(F.col("_url"), F.col("host"), F.col("path")).alias("parts"), "_rule.verdict"), "addresses")
-    patterns = materialise(mine_patterns(urls.where(F.col("verdict").isNotNull())), "address-patterns")
+    known = texts.where(F.col("bad").isNotNull()).groupBy(F.col("url").alias("_url")).agg(
+        (F.avg(F.col("bad").cast("int")) > 0.5).alias("bad"))
+    patterns = materialise(mine_patterns(urls.join(known, "_url")), "address-patterns")
 
     # Each pattern is filed under its rarest part only, so that common parts find nothing.
     open_urls = urls.where(F.col("verdict").isNull()).select("_url", "parts", F.explode("parts").alias("part"))
@@ -116,5 +134,10 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str] = RULES, url_col: str
 
 
 def url_filters_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every page."""
-    return judge_pages(read_table(spark, folder, "pages").select("page_id", "url")).drop("url")
+    """Host, path, fitting rule and verdict of every page; what makes a text bad is learnt from the labelled documents."""
+    pages = read_table(spark, folder, "pages")
+    scores = score_documents(
+        pages.where(F.col("url").isNotNull() & F.col("html").isNotNull()).select("url", page_text(F.col("html")).alias("text")),
+        read_table(spark, folder, "labels"), id_col="url", examples=read_table(spark, folder, "documents"))
+    texts = scores.select(F.col("doc_id").alias("url"), (F.col("score") < 0.5).alias("bad"))
+    return judge_pages(pages.select("page_id", "url"), texts).drop("url")
