@@ -7,6 +7,7 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,30 @@ def test_repeated_bytes(docs, monkeypatch, frequent):
     assert {k: (*v[:3], bytes(v[3])) for k, v in found.items()} == expected
 
 
+@pytest.mark.parametrize("operator, remove", [
+    (suffix_dedup, suffix_dedup.remove_repeated_bytes), (substring_dedup, substring_dedup.remove_repeated_passages)])
+def test_only_equal_windows_of_a_frequent_passage_meet(spark, monkeypatch, operator, remove):
+    found = []
+    monkeypatch.setattr(operator, "repeated_runs", lambda docs, search: found.append(search) or docs.selectExpr(
+        "doc_id", "array(struct(0L as first, 0L as last)) as runs"))
+    # Made up for the test: one passage in every document, between words that differ.
+    rng = np.random.default_rng(6)
+    other = lambda: " ".join(map(str, rng.integers(10**6, 10**7, 30)))
+    rows = pa.table({"doc_id": range(300), "text": [f"{other()} {PASSAGE} {other()}" for _ in range(300)]})
+    remove(spark.createDataFrame([], SCHEMA))
+    anchors = {}
+    for batch in found[0].anchor_rows(rows.to_batches()):
+        for row in batch.to_pylist():
+            anchors.setdefault(row["anchor"], []).append(row["doc_id"])
+    listed = [[] for _ in range(300)]
+    for anchor, ids in anchors.items():
+        for i in ids if len(ids) > 1 else ():
+            listed[i].append(~anchor)  # frequent
+    sent = found[0].package_rows(rows.append_column("anchors", pa.array(listed, pa.list_(pa.int64()))).to_batches())
+    buckets = Counter(row["bucket"] for batch in sent for row in batch.to_pylist() if row["packed"] is not None)
+    assert len(buckets) > 300 and max(buckets.values()) == 1
+
+
 def test_repeated_lines(docs):
     kept = by_id(line_dedup.remove_repeated_lines(docs), "text", "n_removed")
     assert kept[0] == (None, 0) and kept[6] == (" \n\t ", 0)

@@ -70,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     are runs of characters other than ASCII white space.  Ids must be unique whole numbers; a
     null text has no words, and texts shorter than ``length`` are kept.
     """
-    search = WindowSearch(as_words, length, ANCHOR_WORDS, 1, True,
+    search = WindowSearch(as_words, length, ANCHOR_WORDS, True,
                           lambda texts, ids: windows_of_earlier_documents(texts, ids, length))
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.join(repeated_runs(rows, search), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(

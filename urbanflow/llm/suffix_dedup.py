@@ -79,7 +79,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     empty, and texts shorter than ``length`` are kept as they are.  ``kept`` can
     begin or end inside a character.
     """
-    search = WindowSearch(as_bytes, length, ANCHOR_BYTES, 16, False, lambda texts, _: repeated_windows(texts, length))
+    search = WindowSearch(as_bytes, length, ANCHOR_BYTES, False, lambda texts, _: repeated_windows(texts, length))
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.join(repeated_runs(rows, search), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         _kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -10,10 +10,12 @@ three steps:
    bucket of that anchor;
 3. buckets compare whole windows and report the runs to remove.
 
-Only step 2 moves text, and only text near repeats.  A very frequent anchor is
-split further by the longer run that a few neighbouring windows have in common,
-so no bucket grows with the corpus unless its windows are truly equal; equal
-packages of one task are merged before they travel.
+Only step 2 moves text, and only text near repeats.  The windows of a very
+frequent anchor travel one by one, as two hashes instead of text, to a bucket of
+their own: only equal windows meet there, however often their surroundings
+differ.  Equal windows and packages of one block are merged before they travel,
+so such a bucket gets one row from each block at most, or from each repeat inside
+one document where only other documents count.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from urbanflow.llm.text import shuffle_partitions
 
 BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 21
-# Anchors that occur more often than this are split by what surrounds them.
+# The windows of anchors that occur more often than this are compared one by one.
 FREQUENT = 20_000
 # The part of a hash that serves as anchor and bucket number.  Different runs with one number only
 # meet in a bucket, where whole windows are compared; short numbers make the shuffles smaller.
@@ -41,6 +43,10 @@ NUMBER_BITS = np.uint64((1 << 48) - 1)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 LOW_HALF = np.uint64(0xFFFFFFFF)
+# Changes unit values for a second hash that is independent of the first.
+OTHER_VALUES = np.uint64(0x5851F42D4C957F2D)
+# A window that travels as a hash has so many bytes; text of whole windows is always longer.
+HASH_BYTES = 8
 BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -83,6 +89,20 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return scramble((sums[size:size + n] - sums[:n]) * back[:n])
 
 
+def equal_before(first: np.ndarray, second: np.ndarray, ids: np.ndarray, across: bool) -> np.ndarray:
+    """For windows given by two hashes, whether an equal one comes before.
+
+    That is one of a smaller id or, unless ``across``, an earlier one of the same id.
+    """
+    order = np.lexsort((ids, second, first))
+    a, b = first[order], second[order]
+    new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(order)]
+    known = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    again = np.zeros(len(order), bool)
+    again[order] = ids[known] != ids[order] if across else known != order
+    return again
+
+
 def _in_document(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Keys that also tell the documents of a block apart."""
     return keys + doc.astype(np.uint64) * np.uint64(INVERSE)
@@ -150,15 +170,13 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 class WindowSearch:
     """What windows are made of, and how buckets tell which of them to remove.
 
-    ``anchor`` is the length of an anchor and ``split`` how many neighbouring
-    windows of a frequent anchor stay together.  With ``across`` only repeats
-    from another document count.
+    ``anchor`` is the length of an anchor.  With ``across`` only repeats from
+    another document count.
     """
 
     units: Callable[[np.ndarray, np.ndarray], Units]
     length: int
     anchor: int
-    split: int
     across: bool
     judge: Callable[[list[bytes], np.ndarray], np.ndarray]
 
@@ -214,12 +232,24 @@ class WindowSearch:
                 keep = np.isin(_in_document(key, doc), _in_document(wanted, owner))
                 doc, first, count, at, key = (x[keep] for x in (doc, first, count, at, key))
                 often = np.isin(key, wanted[frequent])
-                if often.any():
-                    doc, first, count, key = self.split_packages(units, doc, first, count, at, key, often)
-                left, right = units.left[first], units.right[first + count + self.length - 2]
-                packed: list[bytes | None] = [units.data[a:b] for a, b in zip(left.tolist(), right.tolist())]
+                # Cut the packages of frequent anchors into their windows, each with its hash as bucket.
+                parts = np.where(often, count, 1)
+                owner = np.repeat(np.arange(len(first)), parts)
+                first = first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
+                doc, count, key, single = doc[owner], np.where(often, 1, count)[owner], key[owner], often[owner]
                 ids = np.asarray(batch.column(0))[doc + row]
-                self.merge_equal(packed, ids)
+                packed = np.full(len(first), None, object)
+                if single.any():
+                    at = first[single]
+                    key[single] = run_hashes(units.values, self.length)[at] & NUMBER_BITS
+                    other = run_hashes(scramble(units.values ^ OTHER_VALUES), self.length)[at]
+                    new = ~equal_before(key[single], other, ids[single], self.across)
+                    packed[np.flatnonzero(single)[new]] = [x.tobytes() for x in other[new]]
+                text = np.flatnonzero(~single)
+                left, right = units.left[first[text]], units.right[first[text] + count[text] + self.length - 2]
+                texts: list[bytes | None] = [units.data[a:b] for a, b in zip(left.tolist(), right.tolist())]
+                self.merge_equal(texts, ids[text])
+                packed[text] = texts
                 # Join neighbours whose verdict is clear to one row; any bucket will do for them.
                 clear = np.array([p is None for p in packed], bool)
                 joined = clear[1:] & clear[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == first[:-1] + count[:-1])
@@ -229,23 +259,7 @@ class WindowSearch:
                 bucket = np.where(clear, ids, key.view(np.int64))[head]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket), pa.array(ids[head]), pa.array((first - units.bounds[doc])[head]), pa.array(count),
-                    pa.array([packed[i] for i in head.tolist()], pa.binary())], names)
-
-    def split_packages(self, units, doc, first, count, at, key, often):
-        """Cut the packages marked ``often`` where the distance to the anchor passes a multiple of ``split``.
-
-        The windows of a piece share a run of ``length - split + 1`` units,
-        whose hash becomes the bucket.
-        """
-        core = run_hashes(units.values, self.length - self.split + 1) & NUMBER_BITS
-        parts = [(doc[~often], first[~often], count[~often], key[~often])]
-        doc, first, count, at = doc[often], first[often], count[often], at[often]
-        for piece in range(-(-(self.length - self.anchor + 1) // self.split)):
-            nearest, farthest = at - piece * self.split, at - (piece + 1) * self.split + 1
-            low, high = np.maximum(first, farthest), np.minimum(first + count - 1, nearest)
-            some = high >= low
-            parts.append((doc[some], low[some], (high - low + 1)[some], core[nearest[some]]))
-        return tuple(map(np.concatenate, zip(*parts)))
+                    pa.array(packed[head].tolist(), pa.binary())], names)
 
     def merge_equal(self, packed: list[bytes | None], ids: np.ndarray) -> None:
         """Drop the text of packages that repeat an earlier one: all their windows do."""
@@ -289,6 +303,12 @@ class WindowSearch:
         found = [(ids[known], first[known], first[known] + count[known] + self.length - 1)]
         order = np.lexsort((first, ids))
         order = order[~known[order]]
+        single = np.array([len(packed[i]) == HASH_BYTES for i in order.tolist()], bool)
+        if single.any():
+            one, order = order[single], order[~single]
+            other = np.frombuffer(b"".join(packed[i] for i in one.tolist()), np.uint64)
+            one = one[equal_before(np.asarray(rows.column(0).combine_chunks())[one], other, ids[one], self.across)]
+            found.append((ids[one], first[one], first[one] + self.length))
         if self.across:
             repeats = np.zeros(len(order), bool)
         else:  # of equal packages only the first can hold a first occurrence
