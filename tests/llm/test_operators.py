@@ -236,6 +236,16 @@ def test_rules_reject_what_labels_call_bad(spark):
     assert all(k for (k,) in by_id(quality_rules.judge(docs, labels.limit(0)), "kept").values())
 
 
+def test_cutoffs_of_other_languages_do_not_reject(spark):
+    # Made up for the test: symbols mark bad texts in one language and good ones in a rare language.
+    body = lambda mark, i: " ".join(f"w{i}x{j}{mark}" for j in range(60))
+    rows = [(i, body("" if i % 4 else "***", i), "en") for i in range(2400)] + [(i, body("***", i), "xx") for i in range(3000, 3005)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = docs.select("doc_id", ((F.col("doc_id") % 4 != 0) | (F.col("lang") == "xx")).cast("int").alias("quality"))
+    kept = by_id(quality_rules.judge(docs, labels), "kept")
+    assert all(kept[i][0] == (i >= 3000 or i % 4 != 0) for i in kept)
+
+
 def test_classifier_learns_held_out_documents(spark):
     # Made up for the test: running text and shouted text.
     rng = np.random.default_rng(3)

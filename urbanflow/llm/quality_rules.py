@@ -130,17 +130,15 @@ def certified_cutoffs(labelled: DataFrame, false_rejection: float = FALSE_REJECT
 
     ``labelled`` has ``stratum``, ``good`` (boolean) and the measures.  Among the
     certified cutoffs the one that removes most bad documents net of good ones
-    is taken, the more lenient at a tie.  The row with a null stratum
-    holds the cutoffs of all strata together.
+    is taken, the more lenient at a tie.  Rows with a null stratum are a stratum
+    of their own.
     """
     rate = false_rejection / len(CUTOFFS)
     above = lambda m, c, good: F.count_if((F.col(m) > c) & (F.col("good") == good))
-    counts = labelled.where(F.col("good").isNotNull()).cube("stratum").agg(
-        F.grouping("stratum").alias("pooled"), F.count_if("good").alias("n_good"),
+    counts = labelled.where(F.col("good").isNotNull()).groupBy("stratum").agg(
+        F.count_if("good").alias("n_good"),
         *[F.struct(above(m, c, True).alias("good"), above(m, c, False).alias("bad")).alias(f"{m}_{i}")
           for m, cutoffs in CUTOFFS.items() for i, c in enumerate(cutoffs)])
-    # A stratum without a name has only the pooled cutoffs.
-    counts = counts.where((F.col("pooled") == 1) | F.col("stratum").isNotNull())
     tests = counts.agg(F.count(F.lit(1)).alias("n_strata"))
     risk = F.lit(1 - confidence) / (F.col("n_strata") * len(CUTOFFS))
     tested = counts.crossJoin(F.broadcast(tests)).withColumn("most", allowed_rejections(F.col("n_good"), rate, risk))
@@ -150,7 +148,7 @@ def certified_cutoffs(labelled: DataFrame, false_rejection: float = FALSE_REJECT
             (F.col(f"{m}_{i}.bad") - F.col(f"{m}_{i}.good")).alias("net"), F.lit(-i).alias("lenient"), F.lit(c).alias("cutoff"),
             (F.col(f"{m}_{i}.good") <= F.col("most")).alias("ok")) for i, c in enumerate(cutoffs)])
         best[m] = F.array_max(F.filter(options, lambda o: o["ok"] & (o["net"] > 0)))["cutoff"].alias(m)
-    return tested.select("stratum", "pooled", "n_good", "most", *best.values())
+    return tested.select("stratum", "n_good", "most", *best.values())
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -160,9 +158,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  ``base_failed``
     marks texts under 50 words and texts with over half their words in repeated
     sequences; they are not kept.  Others are kept unless a certified rule of
-    their stratum rejects them; strata with too few labels to certify
-    anything, null strata included, use the cutoffs of all strata together.
-    Without labels only the base rules apply.  Repeated rows are judged alike.
+    their stratum rejects them.  In a stratum with too few labels to certify
+    anything only the base rules apply, as cutoffs of other strata say nothing about
+    its good documents.  Repeated rows are judged alike.
     """
     measured = materialise(
         text_measures(docs.select(F.col(id_col).alias("doc_id"), F.col(stratum_col).alias("stratum"), F.col(text_col).alias("text")))
@@ -173,11 +171,8 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # The certified rules see only what the base rules leave to them.
     held_out = measured.where(~failed).join(good, F.col("doc_id") == F.col("_label_id")).drop("_label_id")
     cutoffs = materialise(certified_cutoffs(held_out), "cutoffs")
-    own = cutoffs.where("pooled = 0 and most >= 0").select(
-        F.col("stratum").alias("_s"), F.struct(*CUTOFFS).alias("own"))
-    pooled = cutoffs.where("pooled = 1").agg(F.first(F.struct(*CUTOFFS)).alias("pooled"))
-    judged = measured.join(own, F.col("stratum") == F.col("_s"), "left").crossJoin(F.broadcast(pooled)).withColumn(
-        "_c", F.coalesce("own", "pooled"))
+    own = cutoffs.select(F.col("stratum").alias("_s"), F.struct(*CUTOFFS).alias("_c"))
+    judged = measured.join(own, F.col("stratum").eqNullSafe(F.col("_s")), "left")
     rejected = F.lit(False)
     for m in CUTOFFS:
         rejected = rejected | F.coalesce(F.col(m) > F.col(f"_c.{m}"), F.lit(False))
