@@ -193,6 +193,12 @@ def test_source_mixing(docs):
     assert mixed.count() == sum(r.copies for r in rows) and mixed.columns == [*docs.columns, "position"]
 
 
+def test_mixed_documents_come_in_training_order(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(r.first_position is None, r.first_position or 0, r.doc_id) for r in source_mixing.source_mixing_job(spark, str(tmp_path)).collect()]
+    assert len(found) == len(texts()) and found == sorted(found)
+
+
 def test_excess_over_a_stop_is_shared_again(spark):
     totals = spark.createDataFrame([("a", 10), ("b", 100), (None, 1000), ("c", 0)], "source string, source_size bigint")
     found = {r.source: r.target for r in source_mixing.source_targets(totals, ((3.0, 3.0), (1.0, 1.0), (2.0, 2.0)), 1.5, 2).collect()}

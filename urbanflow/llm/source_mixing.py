@@ -121,9 +121,14 @@ def mix_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> D
 
 
 def source_mixing_job(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes of every document, and the target of its source."""
+    """How many words the training mix takes of every document, and the target of its source.
+
+    Rows come in training order, documents that are not taken last.
+    """
     docs = read_table(spark, folder, "documents")
     plan = mixing_plan(docs, F.size(words(F.col("text"))))
-    return plan.select(
+    taken = plan.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("bigint").alias("taken"),
         F.try_element_at("positions", F.lit(1)).alias("first_position"))
+    order = (F.col("first_position").asc_nulls_last(), F.col("doc_id"))
+    return taken.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
