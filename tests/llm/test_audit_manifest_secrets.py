@@ -181,3 +181,15 @@ def test_masked_texts_hold_no_secret(spark):
     assert texts[0] is None and texts[2] == SECRET_TEXTS[2] and texts[17] == "x [secret] [secret]"
     assert texts[16] == "[secret]" and texts[14] == "F[secret]G"
     assert all(not plain_spans(t or "") for t in texts.values())
+
+
+def test_scan_report_of_a_folder(spark, tmp_path):
+    rows = [(i, t) for i, t in enumerate(SECRET_TEXTS)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in secret_scan.secret_scan_job(spark, str(tmp_path)).collect()}
+    for i, text in rows:
+        spans = plain_spans(text or "")
+        listed = ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in spans)
+        counts = [sum(s[2] == kind for s in spans) for kind in ("assign", "access", "hex")]
+        assert [got[i].n_assign, got[i].n_access, got[i].n_hex, got[i].base_sha256] == [*counts, sha(listed)]
+    assert got[17].spans == f"github:2:{2 + len(GITHUB)},npm:{3 + len(GITHUB)}:{3 + len(GITHUB) + len(NPM)}"

@@ -130,9 +130,11 @@ def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
     spans = F.col("secrets")
-    plain = F.filter(spans, lambda s: s["kind"].isin(*PLAIN_KINDS))
     return find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
-        *[F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in PLAIN_KINDS],
-        F.sha2(listed(plain), 256).alias("base_sha256"), listed(spans).alias("spans"))
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PLAIN_KINDS],
+        F.sha2(listed(of_kinds(*PLAIN_KINDS)), 256).alias("base_sha256"), listed(spans).alias("spans"))
