@@ -136,7 +136,7 @@ def manifest(records: DataFrame, height: int = BLOCK_LEVELS) -> DataFrame:
     """
     # The rows are stored first, since sorting by range reads its input twice.
     stored = materialise(records.select("id", "part", "leaf", "present"), "leaves")
-    numbered = sequence_id(stored, ["part", "id", "leaf", "present"], name="number")
+    numbered = sequence_id(stored, ["part", "id", F.xxhash64("leaf", "present")], name="number")
     parts = numbered.groupBy("part").agg(F.min("number").alias("tree"), F.count(F.lit(1)).alias("size"))
     parts = materialise(sequence_id(parts, ["tree"], name="place"), "tree-parts")
     leaves = numbered.join(parts.withColumnRenamed("part", "p"), F.col("part").eqNullSafe(F.col("p"))).select(
