@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pair_stats(cur: Column, prev: Column, prefix: str) -> dict[str, Column]:
+def pair_stats(cur: Column, prev: Column, prefix: str) -> dict[str, Column]:
     """Mean, max and min of the non-null values among ``cur`` and ``prev``."""
     cur_d, prev_d = cur.cast("double"), prev.cast("double")
     present = cur_d.isNotNull().cast("int") + prev_d.isNotNull().cast("int")
@@ -67,7 +67,7 @@ def rolling_pair_stats(
     stats: dict[str, Column] = {}
     for v in values:
         prev = F.when(F.col("_roll_first"), F.col(f"_roll_carry.{v}")).otherwise(F.col(f"_roll_prev_{v}"))
-        stats |= _pair_stats(F.col(v), prev, v)
+        stats |= pair_stats(F.col(v), prev, v)
     return with_prev.withColumns(stats).drop(
         "_roll_bucket", "_roll_first", "_roll_is_last", "_roll_carry", *[f"_roll_prev_{v}" for v in values]
     )

@@ -4,8 +4,7 @@ The processed table has one row per bay reading: the two-reading rolling
 mean, maximum and minimum of occupied spots and of the occupied percent, the
 coordinate's capacity, and the municipality and parish of the coordinate's
 nearest address point.  Areas are resolved once per distinct coordinate and
-attached with a size-checked broadcast, so the readings are shuffled only by
-the rolling window.
+joined to the readings, by broadcast while they are few.
 """
 
 from __future__ import annotations
@@ -196,17 +195,21 @@ def postcode_range_areas(gazetteer: DataFrame, ranges: DataFrame) -> DataFrame:
     return first_interval(coded, "postal_code", intervals, "lo", "hi", "rank", ["concelho", "freguesia"])
 
 
-def point_areas(readings: DataFrame, gazetteer: DataFrame, postcode_areas: DataFrame) -> DataFrame:
-    """Per distinct bay coordinate: capacity, postcode of the nearest address, and its areas."""
-    capacity = location_capacity(readings)
-    nearest = nearest_address(capacity, gazetteer).select(
+def address_areas(points: DataFrame, gazetteer: DataFrame, postcode_areas: DataFrame) -> DataFrame:
+    """Per distinct coordinate of ``points``: the postcode of the nearest address, and its areas."""
+    nearest = nearest_address(points, gazetteer).select(
         "latitude", "longitude", postcode_number(F.col("postcode")).alias("postal_code")
     )
     lookup = postcode_area_lookup(postcode_areas)
-    return (
-        capacity.join(nearest, ["latitude", "longitude"], "left")
-        .join(lookup, F.col("postal_code") == F.col("codigo_postal"), "left")
-        .select("latitude", "longitude", "total_spot_number", "postal_code", "concelho", "freguesia")
+    return nearest.join(lookup, F.col("postal_code") == F.col("codigo_postal"), "left").drop("codigo_postal")
+
+
+def point_areas(readings: DataFrame, gazetteer: DataFrame, postcode_areas: DataFrame) -> DataFrame:
+    """Per distinct bay coordinate: capacity, postcode of the nearest address, and its areas."""
+    capacity = location_capacity(readings)
+    areas = address_areas(capacity, gazetteer, postcode_areas)
+    return capacity.join(areas, ["latitude", "longitude"], "left").select(
+        "latitude", "longitude", "total_spot_number", "postal_code", "concelho", "freguesia"
     )
 
 

@@ -109,8 +109,8 @@ def quarantined(status: DataFrame) -> DataFrame:
     )
 
 
-def flatten_entities(entities: DataFrame, stamp: Column) -> DataFrame:
-    """Flat reading columns of each entity; ``stamp`` becomes ``date``.
+def flatten_entities(entities: DataFrame, stamp: Column, *more: Column) -> DataFrame:
+    """Flat reading columns of each entity, then ``more``; ``stamp`` becomes ``date``.
 
     Latitude is the second coordinate and longitude the first (GeoJSON order);
     the vehicle type is the first of the allowed list.
@@ -130,6 +130,7 @@ def flatten_entities(entities: DataFrame, stamp: Column) -> DataFrame:
         F.col("occupiedSpotNumber.value").alias("occupied_spot_number"),
         F.col("totalSpotNumber.value").alias("total_spot_number"),
         stamp.alias("date"),
+        *more,
     )
 
 
