@@ -89,6 +89,9 @@ PROCESSED = (
     "occupied_perc_min DOUBLE, concelho STRING, freguesia STRING, total_spot_number INT"
 )
 
+# Population per parish, sex and age band.
+CENSUS_POPULATION = "freguesia STRING, genero STRING, faixa_etaria STRING, count BIGINT, concelho STRING, ano INT"
+
 CENSUS_RECORD = (
     "geocod STRING, geodsg STRING, dim_3 STRING, dim_3_t STRING, dim_4 STRING, "
     "dim_4_t STRING, ind_string STRING, valor STRING"
