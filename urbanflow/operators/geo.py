@@ -1,10 +1,10 @@
-"""Nearest-point search within a radius, as a grid equi-join.
+"""Searches for the points within a radius, as a grid equi-join.
 
 Each candidate point is placed in one grid cell.  Cells are at least the
 search radius high; their width in longitude grows with latitude so that it
 is also at least the radius on the ground.  A query point probes the nine
-cells around it, keeps candidates within the radius by great-circle distance
-and takes the nearest, ties to the smallest id.  Only pairs in neighbouring
+cells around it and keeps candidates within the radius by great-circle distance;
+the nearest-point search takes the closest, ties to the smallest id.  Only pairs in neighbouring
 cells are ever formed, so the work grows with local density, not with the
 product of the two tables.
 """
@@ -31,12 +31,44 @@ def _band_height_deg(radius_m: float) -> float:
     return math.degrees(radius_m / EARTH_RADIUS_M) * 1.001
 
 
-def _lon_width_deg(band: Column, height: float) -> Column:
-    """Cell width in longitude for a latitude band, wide enough for the radius
-    anywhere in the band and its two neighbours."""
+def _cells_around(band: Column, height: float) -> Column:
+    """How many cells a latitude band has around the globe, each wide enough for the radius
+    anywhere in the band and its two neighbours; a single one next to a pole."""
     edge = F.greatest(F.abs((band - 1) * F.lit(height)), F.abs((band + 2) * F.lit(height)))
-    cos_edge = F.greatest(F.cos(F.radians(F.least(edge, F.lit(90.0)))), F.lit(1e-3))
-    return F.lit(height) / cos_edge
+    cos_edge = F.cos(F.radians(F.least(edge, F.lit(90.0))))
+    return F.greatest(F.floor(F.lit(360.0) * cos_edge / F.lit(height)), F.lit(1))
+
+
+def _cell(lon: Column, cells: Column) -> Column:
+    return F.pmod(F.floor((lon + 180.0) * cells / 360.0), cells)
+
+
+def pairs_within(
+    points: DataFrame, lat: str, lon: str, candidates: DataFrame, cand_lat: str, cand_lon: str, radius_m: float
+) -> DataFrame:
+    """Every pair of a distinct (``lat``, ``lon``) of ``points`` and a candidate at most ``radius_m`` apart.
+
+    Returns ``_q_lat``, ``_q_lon``, the candidate's columns prefixed ``_c_`` and
+    ``_dist`` in metres.  Rows with a null coordinate match nothing.  Longitudes
+    wrap at 180 degrees.
+    """
+    height = _band_height_deg(radius_m)
+    cands = candidates.select(*[F.col(c).alias(f"_c_{c}") for c in candidates.columns]).where(
+        F.col(f"_c_{cand_lat}").isNotNull() & F.col(f"_c_{cand_lon}").isNotNull()
+    )
+    cands = cands.withColumn("_band", F.floor(F.col(f"_c_{cand_lat}") / F.lit(height))).withColumn(
+        "_cell", _cell(F.col(f"_c_{cand_lon}"), _cells_around(F.col("_band"), height))
+    )
+    q_band = F.floor(F.col("_q_lat") / F.lit(height))
+    cells = _cells_around(F.col("_band"), height)
+    middle = _cell(F.col("_q_lon"), cells)
+    probes = (
+        points.select(F.col(lat).alias("_q_lat"), F.col(lon).alias("_q_lon")).dropna().distinct()
+        .withColumn("_band", F.explode(F.array(q_band - 1, q_band, q_band + 1)))
+        .withColumn("_cell", F.explode(F.array_distinct(F.array(*[F.pmod(middle + step, cells) for step in (-1, 0, 1)]))))
+    )
+    dist = haversine_m(F.col("_q_lat"), F.col("_q_lon"), F.col(f"_c_{cand_lat}"), F.col(f"_c_{cand_lon}"))
+    return probes.join(cands, ["_band", "_cell"]).withColumn("_dist", dist).where(F.col("_dist") <= F.lit(radius_m))
 
 
 def nearest_within(
@@ -54,34 +86,12 @@ def nearest_within(
 
     Returns the distinct point coordinates, every candidate column (null when
     nothing is within the radius) and ``distance_col``.  Points with a null
-    coordinate get no match.  Longitudes are not wrapped at +-180 degrees.
+    coordinate get no match.
     """
-    height = _band_height_deg(radius_m)
     pts = points.select(F.col(lat).alias("_q_lat"), F.col(lon).alias("_q_lon")).distinct()
-
     cand_cols = candidates.columns
-    cands = candidates.select(
-        *[F.col(c).alias(f"_c_{c}") for c in cand_cols]
-    ).where(F.col(f"_c_{cand_lat}").isNotNull() & F.col(f"_c_{cand_lon}").isNotNull())
-    cand_band = F.floor(F.col(f"_c_{cand_lat}") / F.lit(height))
-    cands = cands.withColumn("_band", cand_band).withColumn(
-        "_cell", F.floor(F.col(f"_c_{cand_lon}") / _lon_width_deg(F.col("_band"), height))
-    )
-
-    q_band = F.floor(F.col("_q_lat") / F.lit(height))
-    probes = (
-        pts.where(F.col("_q_lat").isNotNull() & F.col("_q_lon").isNotNull())
-        .withColumn("_band", F.explode(F.array(q_band - 1, q_band, q_band + 1)))
-        .withColumn("_base", F.floor(F.col("_q_lon") / _lon_width_deg(F.col("_band"), height)))
-        .withColumn("_cell", F.explode(F.array(F.col("_base") - 1, F.col("_base"), F.col("_base") + 1)))
-        .drop("_base")
-    )
-
-    dist = haversine_m(F.col("_q_lat"), F.col("_q_lon"), F.col(f"_c_{cand_lat}"), F.col(f"_c_{cand_lon}"))
     best = (
-        probes.join(cands, ["_band", "_cell"])
-        .withColumn("_dist", dist)
-        .where(F.col("_dist") <= F.lit(radius_m))
+        pairs_within(points, lat, lon, candidates, cand_lat, cand_lon, radius_m)
         .groupBy("_q_lat", "_q_lon")
         .agg(
             F.min_by(

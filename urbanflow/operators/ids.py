@@ -21,7 +21,7 @@ from urbanflow.operators.materialise import materialise
 ColumnLike = str | Column
 
 
-def _partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
@@ -38,7 +38,7 @@ def sequence_id(
     numbering of tied rows is arbitrary.  Positions and counts come from the
     same stored rows, so a recomputation cannot shift them apart.
     """
-    n = partitions or _partitions(df)
+    n = partitions or shuffle_partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # Position within the partition: monotonically_increasing_id counts up from
     # partition_id << 33 in the partition's (sorted) order.

@@ -18,6 +18,7 @@ from urbanflow.functions.columns import file_stamp_text, occupancy_percent, post
 from urbanflow.operators.geo import nearest_within
 from urbanflow.operators.joins import first_interval
 from urbanflow.operators.materialise import materialise
+from urbanflow.operators.quantiles import exact_quantiles
 from urbanflow.operators.windows import rolling_pair_stats
 from urbanflow.schemas import PROCESSED, columns
 from urbanflow.session import run_dir
@@ -303,28 +304,19 @@ PROFILE_COLUMNS = ("available_spot_number", "occupied_spot_number", "total_spot_
 def column_profile(df: DataFrame, cols=PROFILE_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of each column.
 
-    One global aggregate (partial per task, merged once), then unpivoted.
+    The moments come from one aggregate that merges a row of each task; the
+    quartiles from running counts spread over many tasks.
     """
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("stddev"),
-                F.min(x).alias("min"),
-                q.alias("q"),
-                F.max(x).alias("max"),
-            ).alias(c)
-        )
-    stats = df.agg(*aggs)
-    return stats.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("s")).select(
-        "s.column_name", "s.count", "s.mean", "s.stddev", "s.min",
-        F.get("s.q", 0).alias("p25"), F.get("s.q", 1).alias("p50"), F.get("s.q", 2).alias("p75"), "s.max",
-    )
+    moments = df.agg(F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max"))
+        for c in cols for x in [F.col(c).cast("double")]]).alias("s")).select(F.inline("s"))
+    quartile = lambda q: F.max(F.when(F.col("fraction") == q, F.col("value")))
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+        quartile(0.25).alias("p25"), quartile(0.5).alias("p50"), quartile(0.75).alias("p75"))
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 # --- reports on the processed table ---------------------------------------------

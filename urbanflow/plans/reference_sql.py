@@ -473,6 +473,50 @@ STOP_POSTCODES = "WITH " + _TRANSIT + "\nSELECT * FROM stop_areas"
 
 TRANSIT_FREQUENCY = "WITH " + _TRANSIT + "\nSELECT * FROM frequency"
 
+PARKING_TRANSIT_ACCESS = "WITH " + _POINT_AREAS + "," + _TRANSIT.replace("lookup AS", "lookup_t AS").replace("JOIN lookup l", "JOIN lookup_t l") + """,
+weekday AS (
+  SELECT t.feed, t.stop_id FROM stop_times t
+  LEFT JOIN services s ON t.feed = 'metro' AND regexp_replace(t.trip_id, '[0-9]', '', 'g') = s.service_id
+  WHERE CASE WHEN t.feed = 'metro' THEN s.weekclassifier LIKE '%U%' WHEN len(string_split(t.trip_id, '_')) >= 3
+             THEN replace(string_split(t.trip_id, '_')[3], 'I', 'U') LIKE '%U%' END
+),
+near AS (
+  SELECT * FROM (
+    SELECT c.latitude, c.longitude, s.feed, s.stop_id,
+           2 * 6371000.0 * asin(sqrt(pow(sin(radians(s.stop_lat - c.latitude) / 2), 2)
+             + cos(radians(c.latitude)) * cos(radians(s.stop_lat)) * pow(sin(radians(s.stop_lon - c.longitude) / 2), 2))) AS m
+    FROM capacity c, transit_stops s)
+  WHERE m <= 500
+)
+SELECT c.latitude, c.longitude, c.total_spot_number,
+       (SELECT count(*) FROM near n WHERE n.latitude = c.latitude AND n.longitude = c.longitude) AS stops,
+       (SELECT min(m) FROM near n WHERE n.latitude = c.latitude AND n.longitude = c.longitude) AS nearest_stop_m,
+       (SELECT count(*) FROM near n JOIN weekday w USING (feed, stop_id)
+        WHERE n.latitude = c.latitude AND n.longitude = c.longitude) AS weekday_departures
+FROM capacity c"""
+
+SOURCE_QUALITY_REPORT = "WITH " + _AIR + """
+SELECT 'bay_snapshots' AS source, count(*) AS row_count, count(id) - count(DISTINCT CASE WHEN id IS NOT NULL THEN (file_name, id) END) AS repeated_rows,
+       count(*) FILTER (WHERE id IS NULL OR address.value.streetAddress IS NULL OR location.value.coordinates[1] IS NULL
+                        OR location.value.coordinates[2] IS NULL) AS incomplete_rows,
+       count(*) FILTER (WHERE NOT location.value.coordinates[2] BETWEEN -90 AND 90
+                        OR NOT location.value.coordinates[1] BETWEEN -180 AND 180) AS invalid_coordinates
+FROM bay_snapshots
+UNION ALL
+SELECT 'air_readings', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (sheet_row) FROM air_readings)),
+       count(*) - (SELECT count(*) FROM complete),
+       count(*) FILTER (WHERE NOT latitude BETWEEN -90 AND 90 OR NOT longitude BETWEEN -180 AND 180)
+FROM air_readings
+UNION ALL
+SELECT 'transit_stops', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transit_stops)),
+       count(*) FILTER (WHERE stop_name IS NULL),
+       count(*) FILTER (WHERE NOT stop_lat BETWEEN -90 AND 90 OR NOT stop_lon BETWEEN -180 AND 180)
+FROM transit_stops
+UNION ALL
+SELECT 'stop_times', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM stop_times)),
+       count(*) FILTER (WHERE departure_time IS NULL OR NOT regexp_full_match(replace(departure_time, ':', ''), '[0-9]{1,18}')), NULL
+FROM stop_times"""
+
 # --- census -----------------------------------------------------------------------------
 
 _CENSUS = r"""
@@ -644,6 +688,8 @@ REFERENCE_SQL: dict[str, str] = {
     "stop_departures": STOP_DEPARTURES,
     "stop_postcodes": STOP_POSTCODES,
     "transit_frequency": TRANSIT_FREQUENCY,
+    "parking_transit_access": PARKING_TRANSIT_ACCESS,
+    "source_quality_report": SOURCE_QUALITY_REPORT,
     "census_latest_period": CENSUS_LATEST_PERIOD,
     "census_detail_records": CENSUS_DETAIL_RECORDS,
     "census_area_levels": CENSUS_AREA_LEVELS,

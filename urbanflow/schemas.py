@@ -97,10 +97,6 @@ CENSUS_RECORD = (
     "dim_4_t STRING, ind_string STRING, valor STRING"
 )
 
-# A stored statistics-office response: an array whose first element maps
-# each year to the records of that year.
-CENSUS_RESPONSE = f"ARRAY<STRUCT<Dados: MAP<STRING, ARRAY<STRUCT<{CENSUS_RECORD.replace(' STRING', ': STRING')}>>>>>"
-
 # Air readings as read from the sensor workbooks (sheet order is the key).
 AIR_SHEET = (
     "name STRING, timestamp TIMESTAMP_NTZ, date_observed STRING, time_observed STRING, "
