@@ -57,7 +57,8 @@ def forecast_occupancy(readings: DataFrame, cut_off: dt.datetime = CUT_OFF, city
         readings.where(F.col("date") >= F.lit(cut_off)).select("file_name", "file_pos", "id", "date", F.hour("date").alias("hour"))
         .join(F.broadcast(city), "hour").join(means, "id", "left").join(bays.drop("bay_mean"), ["id", "hour"], "left")
         .select("file_name", "file_pos", "id", "date",
-                F.greatest(F.coalesce("bay_mean", "city_mean") + shift, F.lit(0.0)).alias("predicted_perc"))
+                F.when(F.col("city_mean").isNotNull(), F.greatest(F.coalesce("bay_mean", "city_mean") + shift, F.lit(0.0)))
+                .alias("predicted_perc"))
     )
 
 
