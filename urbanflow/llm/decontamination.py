@@ -23,9 +23,6 @@ UNITS = (
     "metres", "kilometer", "kilometers", "mile", "miles", "gram", "grams", "kilogram", "kilograms", "liter", "liters",
     "euro", "euros", "dollar", "dollars", "cent", "cents", "percent", "degrees",
 )
-# Benchmark windows are sent to every executor up to this many (20 bytes each);
-# a larger benchmark is joined by a shuffle.
-MAX_BROADCAST_WINDOWS = 2_000_000
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 MARK = "\x01"
 
@@ -33,9 +30,10 @@ MARK = "\x01"
 def clean(text: Column) -> Column:
     """The text in lower case without punctuation; names begin with a mark.
 
-    A name is a capitalised word that does not begin a sentence.
+    Every capitalised word counts as a name, since nothing tells a name that begins a
+    sentence from another word there.
     """
-    marked = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", MARK)
+    marked = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", MARK)
     return F.lower(F.regexp_replace(marked, r"(?<!\p{N})[\p{P}\p{S}]+|[\p{P}\p{S}]+(?!\p{N})", " "))
 
 
@@ -87,8 +85,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         _windows_with_values(questions, "text", names=False)).distinct(), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"))
     index = materialise(items.select("window", "item_id", F.col("at").alias("item_at")).distinct(), "benchmark-index")
-    if index.count() <= MAX_BROADCAST_WINDOWS:
-        index = F.broadcast(index)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     w = F.col("w")
     found = (

@@ -166,17 +166,28 @@ class PrefixCounter:
         return totals
 
 
+    def cut(self, text: str, totals: list[tuple[int, int]], budget: int) -> int:
+        """Length of the longest prefix of ``text`` that takes at most ``budget`` tokens; ``totals`` are its prefix totals."""
+        place = bisect_right(totals, budget, key=lambda t: t[1]) - 1
+        length, used = totals[place]
+        if place + 1 == len(totals) or (run := text[length:totals[place + 1][0]]) in self.special:
+            return length
+        # The budget ends within this run of characters.
+        for word in SPLIT.findall(run):
+            counts = self.prefix_counts(word)
+            if used + counts[-1] > budget:
+                end = max(i for i, n in enumerate(counts) if used + n <= budget)
+                return length + len(word.encode()[:end].decode(errors="ignore"))
+            length, used = length + len(word), used + counts[-1]
+        return length
+
+
 @lru_cache(maxsize=1)
 def shared_counter(vocabulary: str) -> PrefixCounter:
     """The counter of a vocabulary; the tasks that a Python worker runs in turn share its memory of words."""
     return PrefixCounter(vocabulary)
 
 
-def cut(totals: list[tuple[int, int]], budget: int) -> int:
-    """Length of the longest of the prefixes that takes at most ``budget`` tokens."""
-    return totals[bisect_right(totals, budget, key=lambda t: t[1]) - 1][0]
-
-
 def count_tokens(
     docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", budgets: Sequence[int] = (TOKEN_LIMIT,),
 ) -> DataFrame:
@@ -184,7 +195,7 @@ def count_tokens(
 
     ``vocabulary`` is the content of a byte-level BPE vocabulary file in JSON.
     ``cut_<budget>`` is how many characters a truncation to that many
-    tokens keeps, in whole words.  A null text counts as empty; repeated rows
+    tokens keeps.  A null text counts as empty; repeated rows
     are counted each.
     """
     budgets = list(budgets)
@@ -200,7 +211,7 @@ def count_tokens(
                 out["n_bytes"].append(len(text.encode()))
                 out["n_tokens"].append(n)
                 for b in budgets:
-                    out[f"cut_{b}"].append(cut(totals, b))
+                    out[f"cut_{b}"].append(counter.cut(text, totals, b))
             yield pa.RecordBatch.from_pydict({k: v if k == "doc_id" else pa.array(v, pa.int64()) for k, v in out.items()})
 
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
