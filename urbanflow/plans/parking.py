@@ -359,18 +359,21 @@ def run_parking_occupancy(
 ) -> tuple[DataFrame, DataFrame]:
     """Build the processed table and store it as a new version under ``out_root``.
 
-    Returns ``(processed, rejected files)``, the processed rows read back from
+    The files that were rejected are stored beside it, with their reasons.  Returns ``(processed, rejected files)``, the processed rows read back from
     the stored version.  Fails when no reading or no processed row results.
     """
     readings, status = readings_and_status(entities)
     if readings.isEmpty():
         raise EmptyRun("no snapshot reading was accepted")
     processed = processed_occupancy(readings, gazetteer, postcode_areas)
-    path = write_version(processed, out_root, run_stamp(now))
+    stamp = run_stamp(now)
+    rejected = f"{out_root.rstrip('/')}/rejected-files/run={stamp}"
+    quarantined(status).write.parquet(rejected)
+    path = write_version(processed, out_root, stamp)
     stored = spark.read.schema(processed.schema).parquet(path)
     if stored.isEmpty():
         raise EmptyRun(f"no processed row was written to {path}")
-    return stored, quarantined(status)
+    return stored, spark.read.parquet(rejected)
 
 
 # --- jobs over an input folder ---------------------------------------------------------
@@ -393,7 +396,10 @@ def load_point_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_readings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_readings(spark, sf_dir)[0]
+    """The flat readings; the files that were rejected are stored with their reasons."""
+    readings, status = load_readings(spark, sf_dir)
+    materialise(quarantined(status), "rejected-files")
+    return readings
 
 
 def snapshot_quarantine_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -414,15 +420,15 @@ def unwrapped_entities_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def occupancy_percent_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return with_percent(snapshot_readings_job(spark, sf_dir)).select("file_name", "file_pos", "occupied_perc")
+    return with_percent(load_readings(spark, sf_dir)[0]).select("file_name", "file_pos", "occupied_perc")
 
 
 def deduplicated_readings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return deduplicated_readings(snapshot_readings_job(spark, sf_dir))
+    return deduplicated_readings(load_readings(spark, sf_dir)[0])
 
 
 def rolling_occupancy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return rolling_occupancy(snapshot_readings_job(spark, sf_dir))
+    return rolling_occupancy(load_readings(spark, sf_dir)[0])
 
 
 def bay_full_periods_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -434,11 +440,11 @@ def geojson_points_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def location_capacity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return location_capacity(snapshot_readings_job(spark, sf_dir))
+    return location_capacity(load_readings(spark, sf_dir)[0])
 
 
 def nearest_address_postcode_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return nearest_address(snapshot_readings_job(spark, sf_dir), Tables(spark, sf_dir).parking_gazetteer)
+    return nearest_address(load_readings(spark, sf_dir)[0], Tables(spark, sf_dir).parking_gazetteer)
 
 
 def point_areas_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -475,15 +481,15 @@ def snapshot_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def spot_mean_median_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spot_mean_median(snapshot_readings_job(spark, sf_dir))
+    return spot_mean_median(load_readings(spark, sf_dir)[0])
 
 
 def approx_spot_medians_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return approx_spot_medians(snapshot_readings_job(spark, sf_dir))
+    return approx_spot_medians(load_readings(spark, sf_dir)[0])
 
 
 def column_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return column_profile(snapshot_readings_job(spark, sf_dir))
+    return column_profile(load_readings(spark, sf_dir)[0])
 
 
 def daily_location_occupancy_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,9 +63,16 @@ def import_text(spark: SparkSession, path: str, text_input: TextInput, out: str)
     return stored.where("readable").select(*columns(text_input.ddl)), stored.where("NOT readable").select(UNREADABLE)
 
 
-def import_text_inputs(spark: SparkSession, paths: Mapping[str, str], out: str) -> dict[str, DataFrame]:
-    """Import the text inputs at ``paths``, by their name in ``TEXT_INPUTS``, each as a table under ``out``."""
-    return {name: import_text(spark, path, TEXT_INPUTS[name], f"{out.rstrip('/')}/{name}")[0] for name, path in paths.items()}
+def import_text_inputs(spark: SparkSession, paths: Mapping[str, str], out: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Import the text inputs at ``paths``, by their name in ``TEXT_INPUTS``, each as a table under ``out``.
+
+    Returns the tables by name, and all records that could not be read with their ``source``.
+    """
+    tables, unreadable = {}, spark.createDataFrame([], f"source STRING, {UNREADABLE} STRING")
+    for name, path in paths.items():
+        tables[name], rejects = import_text(spark, path, TEXT_INPUTS[name], f"{out.rstrip('/')}/{name}")
+        unreadable = unreadable.unionByName(rejects.withColumn("source", F.lit(name)))
+    return tables, unreadable
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
