@@ -14,10 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm.text import read_table
-from urbanflow.llm.windows import (
-    WindowSearch, as_words, merged, repeated_runs, run_hashes, scramble, text_blocks,
-)
+from urbanflow.llm.text import read_table, with_own_ids
+from urbanflow.llm.windows import WindowSearch, as_words, merged, repeated_runs, run_hashes, text_blocks
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
@@ -26,20 +24,31 @@ ANCHOR_WORDS = 5
 def windows_of_earlier_documents(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
     """For every window of each text in turn, whether a document with a smaller id has an equal one.
 
-    ``texts`` come in the order of ``ids``.  Windows are sorted by a 64-bit hash
-    and told apart by a second, independent one.
+    ``texts`` come in the order of ``ids``.  Windows are sorted by a hash, and
+    those with one hash are compared word by word with the first of them; the ones
+    that differ from it are compared again among themselves.
     """
     units = as_words(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    n_words = len(units.values)
+    # One space follows each word, so a word ends where the next one begins.
+    borders = np.r_[units.left, len(units.data)].astype(np.int64)
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n_words, [None, pa.py_buffer(borders), pa.py_buffer(units.data)])
+    numbers = np.asarray(words.dictionary_encode().indices)
     n_windows = np.maximum(np.diff(units.bounds) - length + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), n_windows)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows) + units.bounds[owner]
+    owner = np.repeat(ids, n_windows)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows) + np.repeat(units.bounds[:-1], n_windows)
     hashes = run_hashes(units.values, length)[at]
-    checks = run_hashes(scramble(units.values ^ np.uint64(0x5851F42D4C957F2D)), length)[at]
-    order = np.argsort(hashes, kind="stable")
-    new = np.r_[True, (hashes[order][1:] != hashes[order][:-1]) | (checks[order][1:] != checks[order][:-1])][:len(order)]
-    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
     again = np.zeros(len(owner), bool)
-    again[order] = ids[owner[first]] != ids[owner[order]]
+    rest = np.arange(len(owner))
+    while len(rest):
+        order = rest[np.argsort(hashes[rest], kind="stable")]
+        new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+        first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+        equal = np.ones(len(order), bool)
+        for step in range(length):
+            equal &= numbers[at[order] + step] == numbers[at[first] + step]
+        again[order] = equal & (owner[first] != owner[order])
+        rest = np.sort(order[~equal])
     return again
 
 
@@ -67,13 +76,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Removes each word covered by a run of ``length`` words that also occurs in a
     document with a smaller id.  Repeats are judged on the input.  Words
-    are runs of characters other than ASCII white space.  Ids must be unique whole numbers; a
-    null text has no words, and texts shorter than ``length`` are kept.
+    are runs of characters other than ASCII white space.  Ids are whole numbers; rows that
+    share an id, or have none, count as documents of their own in the order of their texts.
+    A null text has no words, and texts shorter than ``length`` are kept.
     """
     search = WindowSearch(as_words, length, ANCHOR_WORDS, True,
                           lambda texts, ids: windows_of_earlier_documents(texts, ids, length))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.join(repeated_runs(rows, search), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    rows = with_own_ids(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")), "id", "text", "doc_id")
+    return rows.join(repeated_runs(rows.select("doc_id", "text"), search), "doc_id", "left").select("id", "text", "runs").mapInArrow(
         _kept, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 

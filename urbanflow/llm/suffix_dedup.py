@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm.text import read_table
+from urbanflow.llm.text import read_table, with_own_ids
 from urbanflow.llm.windows import WindowSearch, as_bytes, merged, repeated_runs
 
 WINDOW_BYTES = 100
@@ -75,13 +75,14 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Removes each byte covered by a string of ``length`` bytes that also starts
     earlier: in a document with a smaller id, or before it in the same
-    document.  Repeats are judged on the input.  Ids must be unique whole numbers; a null text is
+    document.  Repeats are judged on the input.  Ids are whole numbers; rows that share an id,
+    or have none, count as documents of their own in the order of their texts.  A null text is
     empty, and texts shorter than ``length`` are kept as they are.  ``kept`` can
     begin or end inside a character.
     """
     search = WindowSearch(as_bytes, length, ANCHOR_BYTES, False, lambda texts, _: repeated_windows(texts, length))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.join(repeated_runs(rows, search), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    rows = with_own_ids(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")), "id", "text", "doc_id")
+    return rows.join(repeated_runs(rows.select("doc_id", "text"), search), "doc_id", "left").select("id", "text", "runs").mapInArrow(
         _kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanflow.operators.ids import sequence_id
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,3 +24,15 @@ def words(text: Column) -> Column:
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which follows the size of the input."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def with_own_ids(docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """Add a whole number ``name`` that no two rows share and that keeps the order of the ids.
+
+    It is the id itself, unless ids repeat or are null; then the rows are numbered in
+    the order of id and text.
+    """
+    unclear = docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 or id is null")
+    if unclear.isEmpty():
+        return docs.withColumn(name, F.col(id_col))
+    return sequence_id(docs, [id_col, text_col], name)

@@ -11,16 +11,19 @@ three steps:
 3. buckets compare whole windows and report the runs to remove.
 
 Only step 2 moves text, and only text near repeats.  The windows of a very
-frequent anchor travel one by one, as two hashes instead of text, to a bucket of
-their own: only equal windows meet there, however often their surroundings
-differ.  Equal windows and packages of one block are merged before they travel,
-so such a bucket gets one row from each block at most, or from each repeat inside
-one document where only other documents count.
+frequent anchor travel one by one, each to a bucket of its own: only equal windows
+meet there, however often their surroundings differ.  Equal packages of one block
+are merged before they travel, so such a bucket gets one row from each block at
+most, or from each repeat inside one document where only other documents count.
+A bucket's rows come in the order of documents, so a task keeps the first of equal
+packages only, and its memory does not grow with the copies.
+
+Hashes only decide which windows meet; whether they are equal is read off their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -34,7 +37,7 @@ from urbanflow.llm.text import shuffle_partitions
 
 BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 21
-# The windows of anchors that occur more often than this are compared one by one.
+# The windows of anchors that occur more often than this travel one by one.
 FREQUENT = 20_000
 # The part of a hash that serves as anchor and bucket number.  Different runs with one number only
 # meet in a bucket, where whole windows are compared; short numbers make the shuffles smaller.
@@ -43,10 +46,6 @@ NUMBER_BITS = np.uint64((1 << 48) - 1)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 LOW_HALF = np.uint64(0xFFFFFFFF)
-# Changes unit values for a second hash that is independent of the first.
-OTHER_VALUES = np.uint64(0x5851F42D4C957F2D)
-# A window that travels as a hash has so many bytes; text of whole windows is always longer.
-HASH_BYTES = 8
 BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -89,20 +88,6 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return scramble((sums[size:size + n] - sums[:n]) * back[:n])
 
 
-def equal_before(first: np.ndarray, second: np.ndarray, ids: np.ndarray, across: bool) -> np.ndarray:
-    """For windows given by two hashes, whether an equal one comes before.
-
-    That is one of a smaller id or, unless ``across``, an earlier one of the same id.
-    """
-    order = np.lexsort((ids, second, first))
-    a, b = first[order], second[order]
-    new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(order)]
-    known = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    again = np.zeros(len(order), bool)
-    again[order] = ids[known] != ids[order] if across else known != order
-    return again
-
-
 def _in_document(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Keys that also tell the documents of a block apart."""
     return keys + doc.astype(np.uint64) * np.uint64(INVERSE)
@@ -237,21 +222,17 @@ class WindowSearch:
                 owner = np.repeat(np.arange(len(first)), parts)
                 first = first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
                 doc, count, key, single = doc[owner], np.where(often, 1, count)[owner], key[owner], often[owner]
+                if single.any():
+                    key[single] = run_hashes(units.values, self.length)[first[single]] & NUMBER_BITS
                 ids = np.asarray(batch.column(0))[doc + row]
+                left, right = units.left[first], units.right[first + count + self.length - 2]
                 packed = np.full(len(first), None, object)
-                if single.any():
-                    at = first[single]
-                    key[single] = run_hashes(units.values, self.length)[at] & NUMBER_BITS
-                    other = run_hashes(scramble(units.values ^ OTHER_VALUES), self.length)[at]
-                    new = ~equal_before(key[single], other, ids[single], self.across)
-                    packed[np.flatnonzero(single)[new]] = [x.tobytes() for x in other[new]]
-                text = np.flatnonzero(~single)
-                left, right = units.left[first[text]], units.right[first[text] + count[text] + self.length - 2]
-                texts: list[bytes | None] = [units.data[a:b] for a, b in zip(left.tolist(), right.tolist())]
-                self.merge_equal(texts, ids[text])
-                packed[text] = texts
+                order = np.argsort(ids, kind="stable")
+                texts = (units.data[a:b] for a, b in zip(left[order].tolist(), right[order].tolist()))
+                for i, text in zip(order.tolist(), self.first_copies(texts, ids[order])):
+                    packed[i] = text
                 # Join neighbours whose verdict is clear to one row; any bucket will do for them.
-                clear = np.array([p is None for p in packed], bool)
+                clear = np.equal(packed, None).astype(bool)
                 joined = clear[1:] & clear[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == first[:-1] + count[:-1])
                 head = np.flatnonzero(np.r_[True, ~joined][:len(first)])
                 if len(head):
@@ -261,73 +242,78 @@ class WindowSearch:
                     pa.array(bucket), pa.array(ids[head]), pa.array((first - units.bounds[doc])[head]), pa.array(count),
                     pa.array(packed[head].tolist(), pa.binary())], names)
 
-    def merge_equal(self, packed: list[bytes | None], ids: np.ndarray) -> None:
-        """Drop the text of packages that repeat an earlier one: all their windows do."""
+    def first_copies(self, packed: Iterable[bytes | None], ids: np.ndarray) -> Iterator[bytes | None]:
+        """The packages, which come in the order of documents, without the text of those that repeat an earlier one.
+
+        All windows of such a package repeat earlier ones.
+        """
         seen: dict[bytes, int] = {}
-        for i in np.argsort(ids, kind="stable").tolist():
-            known = seen.setdefault(packed[i], i)
-            if known != i and not (self.across and ids[known] == ids[i]):
-                packed[i] = None
+        for i, text in enumerate(packed):
+            known = i if text is None else seen.setdefault(text, i)
+            yield text if known == i or self.across and ids[known] == ids[i] else None
 
     def removed_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``doc_id``, ``first`` and ``last`` unit (exclusive) of the runs to remove.
 
-        Rows come sorted by bucket; as many whole buckets are judged at once as
-        fit the block size.
+        Rows come sorted by bucket, document and first unit; as many whole buckets
+        are judged at once as fit the block size.  A larger bucket is thinned while it
+        is read.
         """
         waiting: list[pa.RecordBatch] = []
-        size = 0
+        size, limit = 0, BUCKET_BYTES
         for batch in batches:
-            buckets = np.asarray(batch.column(0))
-            cut = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
-            if size + batch.nbytes > BUCKET_BYTES and (cut or waiting):
-                if cut:
-                    waiting.append(batch[:cut])
-                    yield from self.judged(waiting)
-                    waiting, size, batch = [], 0, batch[cut:]
-                elif buckets[0] != waiting[-1].column(0)[-1].as_py():
-                    yield from self.judged(waiting)
-                    waiting, size = [], 0
+            if not len(batch):
+                continue
+            if size + batch.nbytes > limit:
+                buckets = np.asarray(batch.column(0))
+                cut = int(np.searchsorted(buckets, buckets[-1]))
+                if cut or waiting and buckets[0] != waiting[-1].column(0)[-1].as_py():
+                    yield from self.judged([*waiting, batch[:cut]])
+                    waiting, limit, batch = [], BUCKET_BYTES, batch[cut:]
+                elif waiting:
+                    rest, repeats = self.thinned(waiting)
+                    yield repeats
+                    waiting = [rest]
+                    limit = max(BUCKET_BYTES, 2 * rest.nbytes)
+                size = sum(b.nbytes for b in waiting)
             waiting.append(batch)
             size += batch.nbytes
         yield from self.judged(waiting)
 
+    def thinned(self, waiting: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """Rows without those that repeat an earlier package, and the runs of the latter."""
+        rows = pa.concat_batches(waiting)
+        ids, first, count = (np.asarray(rows.column(i)) for i in (1, 2, 3))
+        order = np.lexsort((first, ids))
+        packed = rows.column(4).to_pylist()
+        gone = np.zeros(len(rows), bool)
+        gone[order] = [p is None for p in self.first_copies((packed[i] for i in order.tolist()), ids[order])]
+        return rows.filter(pa.array(~gone)), _runs(ids[gone], first[gone], (first + count + self.length - 1)[gone])
+
     def judged(self, waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs to remove from some whole buckets."""
         if not sum(map(len, waiting)):
             return
-        rows = pa.Table.from_batches(waiting).combine_chunks()
-        ids, first, count = (np.asarray(rows.column(i).combine_chunks()) for i in (1, 2, 3))
-        packed = rows.column(4).to_pylist()
-        known = np.array([p is None for p in packed])
-        found = [(ids[known], first[known], first[known] + count[known] + self.length - 1)]
+        rows, repeats = self.thinned(waiting)
+        yield repeats
+        if not len(rows):
+            return
+        ids, first, count = (np.asarray(rows.column(i)) for i in (1, 2, 3))
         order = np.lexsort((first, ids))
-        order = order[~known[order]]
-        single = np.array([len(packed[i]) == HASH_BYTES for i in order.tolist()], bool)
-        if single.any():
-            one, order = order[single], order[~single]
-            other = np.frombuffer(b"".join(packed[i] for i in one.tolist()), np.uint64)
-            one = one[equal_before(np.asarray(rows.column(0).combine_chunks())[one], other, ids[one], self.across)]
-            found.append((ids[one], first[one], first[one] + self.length))
-        if self.across:
-            repeats = np.zeros(len(order), bool)
-        else:  # of equal packages only the first can hold a first occurrence
-            seen: dict[bytes, int] = {}
-            repeats = np.array([seen.setdefault(packed[i], i) != i for i in order.tolist()], bool)
-            again = order[repeats]
-            found.append((ids[again], first[again], first[again] + count[again] + self.length - 1))
-        order = order[~repeats]
-        if len(order):
-            # `gone` marks windows in the order of the packages; join neighbours of a package to runs.
-            gone = self.judge([packed[i] for i in order.tolist()], ids[order])
-            owner = np.repeat(np.arange(len(order)), count[order])
-            place = np.arange(len(gone)) - np.repeat(np.cumsum(count[order]) - count[order], count[order])
-            edge = np.r_[True, owner[1:] != owner[:-1]]
-            start = np.flatnonzero(gone & (edge | np.r_[True, ~gone[:-1]]))
-            end = np.flatnonzero(gone & np.r_[edge[1:] | ~gone[1:], True])
-            at = order[owner[start]]
-            found.append((ids[at], first[at] + place[start], first[at] + place[end] + self.length))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["doc_id", "first", "last"])
+        packed = rows.column(4).to_pylist()
+        # `gone` marks windows in the order of the packages; join neighbours of a package to runs.
+        gone = self.judge([packed[i] for i in order.tolist()], ids[order])
+        owner = np.repeat(np.arange(len(order)), count[order])
+        place = np.arange(len(gone)) - np.repeat(np.cumsum(count[order]) - count[order], count[order])
+        edge = np.r_[True, owner[1:] != owner[:-1]]
+        start = np.flatnonzero(gone & (edge | np.r_[True, ~gone[:-1]]))
+        end = np.flatnonzero(gone & np.r_[edge[1:] | ~gone[1:], True])
+        at = order[owner[start]]
+        yield _runs(ids[at], first[at] + place[start], first[at] + place[end] + self.length)
+
+
+def _runs(ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, first, last)], ["doc_id", "first", "last"])
 
 
 def repeated_runs(docs: DataFrame, search: WindowSearch) -> DataFrame:
@@ -348,7 +334,7 @@ def repeated_runs(docs: DataFrame, search: WindowSearch) -> DataFrame:
     packages = docs.join(listed, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(
         search.package_rows, "bucket bigint, doc_id bigint, first bigint, windows bigint, packed binary")
     runs = (
-        packages.repartition(shuffle_partitions(docs), "bucket").sortWithinPartitions("bucket")
+        packages.repartition(shuffle_partitions(docs), "bucket").sortWithinPartitions("bucket", "doc_id", "first")
         .mapInArrow(search.removed_runs, "doc_id bigint, first bigint, last bigint")
     )
     return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
