@@ -11,14 +11,18 @@ words themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm.text import WORD, read_table, words
+from urbanflow.llm.text import WORD, read_table, with_own_ids, words
 from urbanflow.operators.materialise import materialise
 
 # One changed word in five leaves lines four fifths alike; shorter lines must be equal.
 MIN_WORDS_FOR_EDIT = 5
+# Running results over long lines are built in stretches of so many words.
+STRETCH = 128
 _PLACE = "decimal(38,0)"
 
 
@@ -36,6 +40,27 @@ def _together(hashes: Column, start: Column) -> Column:
     return F.aggregate(hashes, start, lambda total, h: total.bitwiseXOR(h))
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(start: Column, changes: Column) -> Column:
+    """``start``, and then start changed (by exclusive or) by the first change, the first two, and so on.
+
+    Appending copies an array, so long lists are worked through in stretches.
+    """
+    run = lambda first, values: F.aggregate(
+        values, F.array(first), lambda found, change: F.array_append(found, F.element_at(found, -1).bitwiseXOR(change)))
+    stretches = lambda values: F.transform(
+        F.sequence(F.lit(1), F.size(values), F.lit(STRETCH)), lambda at: F.slice(values, at, STRETCH))
+    joined = lambda parts: _named(
+        run(start, F.transform(parts, lambda part: _together(part, F.lit(0).cast("bigint")))),
+        lambda starts: F.flatten(F.transform(parts, lambda part, i: F.slice(run(F.get(starts, i), part), 2, STRETCH))))
+    long = F.concat(F.array(start), _named(_named(changes, stretches), joined))
+    return F.when(F.size(changes) <= STRETCH, run(start, changes)).otherwise(long)
+
+
 def _deletions(values: Column) -> Column:
     """For each word of a list, the hash that the list has without it.
 
@@ -44,9 +69,7 @@ def _deletions(values: Column) -> Column:
     """
     moved_up = _placed(F.slice(values, 2, F.size(values)))
     changes = F.zip_with(F.slice(_placed(values), 1, F.size(values) - 1), moved_up, lambda a, b: a.bitwiseXOR(b))
-    return F.aggregate(
-        changes, F.array(_together(moved_up, F.lit(0).cast("bigint"))),
-        lambda found, change: F.array_append(found, F.element_at(found, -1).bitwiseXOR(change)))
+    return _named(changes, lambda c: _running(_together(moved_up, F.lit(0).cast("bigint")), c))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -97,7 +120,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A line repeats an earlier one when their words are equal or, from five words
     on, one word was replaced, added or left out.  Lines are judged on
     the input, in the order of document id and line; lines without words never
-    count.  Documents without repeated lines have no row.
+    count.  Documents without repeated lines have no row.  Ids must be unique whole numbers.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), "\n").alias("text_lines"))
     lines = materialise(
@@ -147,17 +170,19 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The documents without the lines that :func:`repeated_lines` finds.
 
     Adds ``n_lines`` and ``n_removed``; other columns stay as they are.  A null
-    text stays null.  Ids must be unique whole numbers.
+    text stays null.  Ids are whole numbers; rows that share an id, or have none, count
+    as documents of their own in the order of their texts.
     """
-    removed = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
+    docs = with_own_ids(docs.drop("n_lines", "n_removed"), id_col, text_col, "_own")
+    removed = repeated_lines(docs, "_own", text_col).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
     lines = F.col("_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    joined = docs.drop("n_lines", "n_removed").join(removed, F.col(id_col) == F.col("_id"), "left")
+    joined = docs.join(removed, F.col("_own") == F.col("_id"), "left")
     return joined.withColumn("_lines", F.split(F.col(text_col), "\n")).withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0)), text_col: text,
-    }).drop("_id", "_removed", "_lines")
+    }).drop("_own", "_id", "_removed", "_lines")
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
