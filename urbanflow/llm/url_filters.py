@@ -80,6 +80,18 @@ def page_text(html: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\n\s*\n", "\n"), F.lit(" \n"))
 
 
+def parts_that_go_together(addresses: DataFrame) -> DataFrame:
+    """``part`` and ``same``, the smallest part that occurs in exactly the same addresses.
+
+    Equal sets of addresses have equal sizes and equal sums of hashes.
+    """
+    places = (
+        addresses.select(F.xxhash64("parts").cast("decimal(20,0)").alias("address"), F.explode("parts").alias("part"))
+        .groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum("address").alias("addresses"))
+    )
+    return places.join(places.groupBy("n", "addresses").agg(F.min("part").alias("same")), ["n", "addresses"]).select("part", "same")
+
+
 def mine_patterns(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``parts``, ``confidence`` and ``support`` of the combinations that imply a bad page.
 
@@ -114,6 +126,13 @@ def judge_pages(pages: DataFrame, texts: DataFrame, rules: Mapping[str, str] = R
         .select("_url", address_parts(F.col("_url"), F.col("host"), F.col("path")).alias("parts"), "_rule.verdict"), "addresses")
     known = texts.where(F.col("bad").isNotNull()).groupBy(F.col("url").alias("_url")).agg(
         (F.avg(F.col("bad").cast("int")) > 0.5).alias("bad"))
+    # Parts that always occur together would multiply the patterns; one stands for all of them, also
+    # in addresses that have only some.  Parts of addresses without a known text are in no pattern.
+    same = materialise(parts_that_go_together(urls.join(known, "_url")), "address-part-names")
+    renamed = urls.select("_url", F.explode("parts").alias("part")).join(same, "part").groupBy("_url").agg(F.collect_set("same").alias("parts"))
+    urls = materialise(
+        urls.drop("parts").join(renamed, "_url", "left").withColumn("parts", F.coalesce("parts", F.array().cast("array<string>"))),
+        "renamed-addresses")
     patterns = materialise(mine_patterns(urls.join(known, "_url")), "address-patterns")
 
     # Each pattern is filed under its rarest part only, so that common parts find nothing.
