@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm.text import read_table, with_own_ids
+from urbanflow.llm.text import by_own_id, read_table
 from urbanflow.llm.windows import WindowSearch, as_words, merged, repeated_runs, run_hashes, text_blocks
 
 WINDOW_WORDS = 13
@@ -82,9 +82,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     search = WindowSearch(as_words, length, ANCHOR_WORDS, True,
                           lambda texts, ids: windows_of_earlier_documents(texts, ids, length))
-    rows = with_own_ids(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")), "id", "text", "doc_id")
-    return rows.join(repeated_runs(rows.select("doc_id", "text"), search), "doc_id", "left").select("id", "text", "runs").mapInArrow(
-        _kept, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    return by_own_id(rows, lambda own: own.join(repeated_runs(own, search), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+        _kept, "doc_id bigint, n_words bigint, n_removed bigint, kept string"))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm.text import read_table, with_own_ids
+from urbanflow.llm.text import by_own_id, read_table
 from urbanflow.llm.windows import WindowSearch, as_bytes, merged, repeated_runs
 
 WINDOW_BYTES = 100
@@ -81,9 +81,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     begin or end inside a character.
     """
     search = WindowSearch(as_bytes, length, ANCHOR_BYTES, False, lambda texts, _: repeated_windows(texts, length))
-    rows = with_own_ids(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")), "id", "text", "doc_id")
-    return rows.join(repeated_runs(rows.select("doc_id", "text"), search), "doc_id", "left").select("id", "text", "runs").mapInArrow(
-        _kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    return by_own_id(rows, lambda own: own.join(repeated_runs(own, search), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+        _kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
 
 
 def repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
