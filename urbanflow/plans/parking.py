@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanflow.functions.columns import file_stamp_text, occupancy_percent, postcode_number
-from urbanflow.operators.geo import nearest_within
+from urbanflow.operators.geo import nearest_within, pairs_within
 from urbanflow.operators.joins import first_interval
 from urbanflow.operators.materialise import materialise
 from urbanflow.operators.quantiles import exact_quantiles
@@ -29,6 +29,7 @@ from urbanflow.sources.versions import run_stamp, write_version
 
 BAY_KEYS = ["id", "street_address", "latitude", "longitude"]
 NEAREST_RADIUS_M = 100.0
+WALKING_M = 500.0
 
 
 # --- readings -------------------------------------------------------------
@@ -134,6 +135,37 @@ def full_periods(readings: DataFrame) -> DataFrame:
     )
 
 
+def nearest_free_bay(readings: DataFrame, radius_m: float = WALKING_M) -> DataFrame:
+    """For each reading of a full bay, the nearest bay that had a free spot at the same time.
+
+    Ties go to the smallest id; without a free bay within ``radius_m`` the last three
+    columns are null.  Readings without id, coordinate, occupied spots or a
+    capacity above 0 are ignored.  Distances are worked out once per pair of coordinates, and one
+    free bay stands for all at its coordinate and time, so bays that share a place
+    do not multiply.
+    """
+    place = ["latitude", "longitude"]
+    needed = ["id", *place, "occupied_spot_number", "total_spot_number"]
+    free_spots = F.col("total_spot_number") - F.col("occupied_spot_number")
+    known = materialise(
+        deduplicated_readings(readings).dropna(subset=needed).where("total_spot_number > 0")
+        .select("id", "date", *place, free_spots.alias("free_spots")), "bay-readings")
+    full = known.where("free_spots <= 0").select("id", "date", *place)
+    free = known.where("free_spots > 0").groupBy(
+        "date", F.col("latitude").alias("_c_latitude"), F.col("longitude").alias("_c_longitude")
+    ).agg(F.min(F.struct("id", "free_spots")).alias("bay"))
+    places = known.select(*place).distinct()
+    near = pairs_within(places, *place, places, *place, radius_m).select(
+        F.col("_q_lat").alias("latitude"), F.col("_q_lon").alias("longitude"), "_c_latitude", "_c_longitude", "_dist")
+    best = (
+        full.select("date", *place).distinct().join(near, place).join(free, ["date", "_c_latitude", "_c_longitude"])
+        .groupBy("date", *place).agg(F.min(F.struct("_dist", "bay")).alias("best"))
+    )
+    return full.join(best, ["date", *place], "left").select(
+        "id", "date", F.col("best.bay.id").alias("free_bay_id"), F.col("best._dist").alias("distance_m"),
+        F.col("best.bay.free_spots").alias("free_spots"))
+
+
 def geojson_points(entities: DataFrame) -> DataFrame:
     """``latitude`` and ``longitude`` of entities whose ``location`` is GeoJSON text; null where missing."""
     coordinates = F.from_json("location", "coordinates ARRAY<DOUBLE>")["coordinates"]
@@ -435,6 +467,10 @@ def bay_full_periods_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return full_periods(deduplicated_readings(load_readings(spark, sf_dir)[0]))
 
 
+def nearest_free_bay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return nearest_free_bay(load_readings(spark, sf_dir)[0])
+
+
 def geojson_points_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return geojson_points(unwrapped_entities_job(spark, sf_dir))
 

@@ -147,6 +147,24 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 UNION ALL SELECT * FROM readings WHERE id IS NULL"""
 
+NEAREST_FREE_BAY = "WITH " + _READINGS + """,
+known AS (
+  SELECT id, date, latitude, longitude, total_spot_number - occupied_spot_number AS free_spots
+  FROM (SELECT *, row_number() OVER (PARTITION BY id, date ORDER BY file_pos) AS rn FROM readings WHERE id IS NOT NULL)
+  WHERE rn = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL AND occupied_spot_number IS NOT NULL AND total_spot_number > 0
+),
+pairs AS (
+  SELECT a.id, a.date, b.id AS free_bay_id, b.free_spots,
+         2 * 6371000.0 * asin(sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))) AS m
+  FROM known a JOIN known b ON a.date = b.date AND a.free_spots <= 0 AND b.free_spots > 0
+),
+best AS (
+  SELECT * FROM pairs WHERE m <= 500 QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY m, free_bay_id) = 1
+)
+SELECT k.id, k.date, b.free_bay_id, b.m AS distance_m, b.free_spots
+FROM known k LEFT JOIN best b ON k.id = b.id AND k.date = b.date WHERE k.free_spots <= 0"""
+
 ROLLING_OCCUPANCY = "WITH " + _PROCESSED + """
 SELECT id, street_address, latitude, longitude, date, file_pos,
        occupied_spot_number_mean, occupied_spot_number_max, occupied_spot_number_min,
@@ -391,6 +409,20 @@ SELECT * EXCLUDE (rn) FROM (
 
 # --- transit -------------------------------------------------------------------------
 
+AIR_LIMIT_EXCEEDANCES = "WITH " + _AIR + """,
+hours AS (
+  SELECT Location_ID, date, date + hour * INTERVAL 1 HOUR AS clock, avg(no2) AS no2, avg(pm10) AS pm10, avg(o3) AS o3
+  FROM complete GROUP BY Location_ID, date, hour
+),
+days AS (
+  SELECT h.Location_ID, h.date, max(h.no2) AS no2_max_hour, avg(h.pm10) AS pm10_day,
+         max((SELECT avg(p.o3) FROM hours p WHERE p.Location_ID = h.Location_ID
+              AND p.clock BETWEEN h.clock - INTERVAL 7 HOUR AND h.clock)) AS o3_max_8h
+  FROM hours h GROUP BY h.Location_ID, h.date
+)
+SELECT *, (no2_max_hour > 200.000001)::INT + (pm10_day > 50.000001)::INT + (o3_max_8h > 120.000001)::INT AS limits_exceeded
+FROM days"""
+
 _TRANSIT = r"""
 services AS (
   SELECT service_id,
@@ -657,6 +689,7 @@ REFERENCE_SQL: dict[str, str] = {
     "two_wheel_entities": TWO_WHEEL_ENTITIES,
     "occupancy_percent": OCCUPANCY_PERCENT,
     "deduplicated_readings": DEDUPLICATED_READINGS,
+    "nearest_free_bay": NEAREST_FREE_BAY,
     "rolling_occupancy": ROLLING_OCCUPANCY,
     "location_capacity": LOCATION_CAPACITY,
     "nearest_address_postcode": NEAREST_ADDRESS_POSTCODE,
@@ -682,6 +715,7 @@ REFERENCE_SQL: dict[str, str] = {
     "air_quality_daily": AIR_QUALITY_DAILY,
     "air_group_stats_attached": AIR_GROUP_STATS_ATTACHED,
     "air_first_per_station_day": AIR_FIRST_PER_STATION_DAY,
+    "air_limit_exceedances": AIR_LIMIT_EXCEEDANCES,
     "bus_day_types": BUS_DAY_TYPES,
     "metro_day_types": METRO_DAY_TYPES,
     "departure_day_night": DEPARTURE_DAY_NIGHT,
