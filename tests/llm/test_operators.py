@@ -15,6 +15,7 @@ from urbanflow.llm import (
     decontamination, line_dedup, quality_classifier, quality_rules, simhash_dedup, source_mixing, substring_dedup,
     suffix_dedup, token_counts, url_filters, windows,
 )
+from urbanflow.operators.materialise import materialise
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string, component_id string"
@@ -123,6 +124,11 @@ def test_one_edit(spark):
     assert wrong.collect() == []
 
 
+def test_fingerprint_neighbours_are_not_broadcast(spark):
+    distinct = materialise(spark.range(1000).select(F.xxhash64("id").alias("bits")))
+    assert "BroadcastHashJoin" not in simhash_dedup.close_links(distinct, 2)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_groups(docs):
     import xxhash
 

@@ -102,8 +102,9 @@ def close_links(distinct: DataFrame, distance: int) -> DataFrame:
     met = distinct.select("bits", F.explode(ball).alias("v")).select(
         "bits", F.col("bits").bitwiseXOR(F.col("v.m")).alias("spot"), F.col("v.inner").alias("inner"))
     hub = met.groupBy("spot").agg(F.min(F.when(F.col("inner"), F.col("bits"))).alias("hub"), F.count(F.lit(1)).alias("n"))
+    # Spark takes the neighbours for as few as the fingerprints they come from, and would broadcast them.
     return (
-        met.join(hub.where((F.col("n") > 1) & F.col("hub").isNotNull()).drop("n"), "spot")
+        met.join(hub.where((F.col("n") > 1) & F.col("hub").isNotNull()).drop("n").hint("merge"), "spot")
         .where(F.col("bits") != F.col("hub"))
         .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("hub"))) <= distance)
         .select(F.col("bits").alias("a"), F.col("hub").alias("b")).distinct()
