@@ -66,6 +66,11 @@ def test_greatest_name_wins_and_bad_files_are_rejected(spark):
     assert by_name["a_20240601120000.json"] == "superseded"
 
 
+def test_only_the_list_of_read_files_is_broadcast(spark):
+    readings, _ = readings_and_status(landed(spark, {"a_20240601120000.json": [entity("x")]}))
+    assert "rightHint=(strategy=broadcast)" in readings._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_landing_round_trip_keeps_readings(spark):
     files = {
         "a_20240601120000.json": [entity("x", occupied=1), entity("x", occupied=5), entity("y", address="Praça Ç")],
