@@ -71,6 +71,16 @@ def test_only_the_list_of_read_files_is_broadcast(spark):
     assert "rightHint=(strategy=broadcast)" in readings._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_summary_deals_readings_out_before_grouping_them(spark):
+    readings, _ = readings_and_status(landed(spark, {"a_20240601120000.json": [entity("x", occupied=2), entity("x", occupied=4)]}))
+    areas = spark.createDataFrame(
+        [(41.1, -8.6, 4000001, "C", "F")], "latitude double, longitude double, postal_code int, concelho string, freguesia string")
+    summary = parking.snapshot_summary(readings, areas)
+    assert "REPARTITION_BY_NUM" in summary._jdf.queryExecution().executedPlan().toString()
+    assert [(r.id, r.concelho, r.postal_code, r.occupied_spot_number_mean, r.total_spot_number) for r in summary.collect()] == [
+        ("x", "C", 4000001, 3.0, 8)]
+
+
 def test_landing_round_trip_keeps_readings(spark):
     files = {
         "a_20240601120000.json": [entity("x", occupied=1), entity("x", occupied=5), entity("y", address="Praça Ç")],
