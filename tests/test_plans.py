@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from urbanflow.operators.materialise import materialise
 from urbanflow.plans import air, census, geocode, parking, transit, warehouse
 from urbanflow.schemas import TABLES, struct
 from urbanflow.sources.landing import land_snapshots, read_landed
@@ -81,6 +82,14 @@ def test_summary_deals_readings_out_before_grouping_them(spark):
         ("x", "C", 4000001, 3.0, 8)]
 
 
+def test_capacity_is_found_without_sorting_readings(spark):
+    files = {"a_20240601130000.json": [entity("x", total=9)],
+             "b_20240601120000.json": [entity("x", total=None), entity("y", total=7), entity("z", total=5)]}
+    capacity = parking.location_capacity(materialise(readings_and_status(landed(spark, files))[0]))
+    assert "Sort" not in capacity._jdf.queryExecution().executedPlan().toString()
+    assert [r.total_spot_number for r in capacity.collect()] == [7]
+
+
 def test_landing_round_trip_keeps_readings(spark):
     files = {
         "a_20240601120000.json": [entity("x", occupied=1), entity("x", occupied=5), entity("y", address="Praça Ç")],
