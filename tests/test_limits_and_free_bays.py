@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from urbanflow.plans import air, parking
+from urbanflow.schemas import READINGS
 
 
 def test_limits_by_hand(spark):
@@ -27,3 +28,10 @@ def test_free_bays_by_hand(spark):
         "file_pos INT, id STRING, date TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE, occupied_spot_number INT, total_spot_number INT")
     found = {(r.id, r.date): (r.free_bay_id, r.distance_m and round(r.distance_m), r.free_spots) for r in parking.nearest_free_bay(readings).collect()}
     assert found == {("full", early): ("y", 111, 9), ("also full", early): ("y", 111, 9), ("full", late): (None, None, None)}
+
+
+def test_free_bays_shuffle_only_what_they_need(spark, monkeypatch):
+    seen, real = [], parking.deduplicated_readings
+    monkeypatch.setattr(parking, "deduplicated_readings", lambda readings: seen.append(set(readings.columns)) or real(readings))
+    parking.nearest_free_bay(spark.createDataFrame([], READINGS))
+    assert seen == [{"id", "date", "file_pos", "latitude", "longitude", "occupied_spot_number", "total_spot_number"}]
