@@ -92,6 +92,19 @@ def test_rolling_pair_stats_worked_case(spark):
     assert c.o_mean == 3 and c.p_mean is None
 
 
+def test_rolling_reads_its_input_once_when_a_value_is_unused(spark, tmp_path):
+    stamp = F.lit("2024-01-01 08:00:00").cast("timestamp_ntz")
+    spark.range(9).select(F.col("id").alias("k"), stamp.alias("date"), F.rand().alias("o"), F.rand().alias("p")).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = rolling_pair_stats(rows, ["k"], ["date"], F.to_date("date"), ["o", "p"]).select("k", "p_mean")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in plan
+
+
 def test_rolling_matches_plain_window_on_random_rows(spark):
     rnd = random.Random(3)
     rows = []

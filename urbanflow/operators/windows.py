@@ -58,16 +58,15 @@ def rolling_pair_stats(
         {"_roll_first": F.row_number().over(w) == 1, "_roll_is_last": F.lead(F.lit(1)).over(w).isNull()}
         | {f"_roll_prev_{v}": F.lag(v).over(w) for v in values}
     )
-    carry = rows.where("_roll_is_last").select(
-        *part,
-        F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy("_roll_bucket")).alias("_roll_carry"),
-    )
+    # Each value is carried by itself: a value that nobody reads then drops out of both branches.
+    before = Window.partitionBy(*keys).orderBy("_roll_bucket")
+    carry = rows.where("_roll_is_last").select(*part, *[F.lag(v).over(before).alias(f"_roll_carry_{v}") for v in values])
     with_prev = rows.join(carry, part, "left")
 
     stats: dict[str, Column] = {}
     for v in values:
-        prev = F.when(F.col("_roll_first"), F.col(f"_roll_carry.{v}")).otherwise(F.col(f"_roll_prev_{v}"))
+        prev = F.when(F.col("_roll_first"), F.col(f"_roll_carry_{v}")).otherwise(F.col(f"_roll_prev_{v}"))
         stats |= pair_stats(F.col(v), prev, v)
     return with_prev.withColumns(stats).drop(
-        "_roll_bucket", "_roll_first", "_roll_is_last", "_roll_carry", *[f"_roll_prev_{v}" for v in values]
+        "_roll_bucket", "_roll_first", "_roll_is_last", *[f"_roll_{kind}_{v}" for v in values for kind in ("carry", "prev")]
     )
