@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.operators.materialise import materialise
 from urbanflow.plans import air, census, geocode, parking, transit, warehouse
-from urbanflow.schemas import TABLES, struct
+from urbanflow.schemas import PROCESSED, TABLES, struct
 from urbanflow.sources.landing import land_snapshots, read_landed
 from urbanflow.sources.snapshots import quarantined, readings_and_status
 
@@ -283,3 +283,15 @@ def test_load_rejects_out_of_range_dates(spark, small_processed):
     with pytest.raises(warehouse.LoadRejected):
         warehouse.load_warehouse(spark, small_processed, db, root, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
     assert spark.table(f"{db}.fact_occupancy").count() == 0
+
+
+def test_facts_meet_their_locations_without_a_shuffle(spark):
+    rows = spark.createDataFrame([], f"{PROCESSED}, fact_id BIGINT")
+    locations = spark.createDataFrame([], warehouse.DIM_LOCATION)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = warehouse.as_facts(rows, locations)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "strategy=broadcast" in plan
