@@ -1,9 +1,15 @@
 """Typed reading of text files, and the account of a folder of landed files; all content is made up for the test."""
 
+import gzip
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
+from urbanflow.schemas import ENTITY, struct
+from urbanflow.sources.landing import write_entity_files
 from urbanflow.sources.text_inputs import TextInput, column_counts, import_text
-from urbanflow.streaming.snapshots import ingest_folder
+from urbanflow.streaming.snapshots import SnapshotState, ingest_folder, stream_snapshots
 
 STOPS = "stop_id STRING, stop_name STRING, stop_lat DOUBLE, zone INT"
 
@@ -52,3 +58,23 @@ def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
         "manual.json": ("unstamped", 0, 0), "a_20240601070000.json": ("superseded", 0, 0),
         "b_20240601070000.json": ("unparsable", 0, 0)}
     assert spark.read.parquet(str(tmp_path / "out/readings")).count() == 2
+
+
+def test_compressed_snapshot_files_are_read_under_their_plain_names(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(f"b é_{day}.json.gz", pos, f"bay {pos}") for day in ("20240601010000", "20240602010000") for pos in (1, 0)],
+        "file STRING, file_pos INT, id STRING")
+    rest = ',"address":{"value":{"streetAddress":"Rua A"}},"location":{"value":{"coordinates":[-8.6,41.1]}}}'
+    entity = F.from_json(F.concat(F.lit('{"id":"'), "id", F.lit('"' + rest)), struct(ENTITY))
+    entities = rows.select("file", "file_pos", entity.alias("e")).select("file", "file_pos", "e.*")
+    landing = str(tmp_path / "in")
+    assert write_entity_files(entities, landing, "file").count() == 2
+    packed = (tmp_path / "in/b é_20240601010000.json.gz").read_bytes()
+    assert [e["id"] for e in json.loads(gzip.decompress(packed))] == ["bay 0", "bay 1"]
+
+    names = {"b é_20240601010000.json", "b é_20240602010000.json"}
+    assert {(r.file_name, r.status, r.readings) for r in ingest_folder(spark, landing, str(tmp_path / "out")).collect()} == {
+        (name, "read", 2) for name in names}
+    stream_snapshots(spark, landing, str(tmp_path / "state"), str(tmp_path / "progress")).awaitTermination()
+    assert {(r.file_name, r.file_pos, r.id) for r in SnapshotState(spark, str(tmp_path / "state")).readings().collect()} == {
+        (name, pos, f"bay {pos}") for name in names for pos in (0, 1)}
