@@ -295,3 +295,48 @@ def test_facts_meet_their_locations_without_a_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "strategy=broadcast" in plan
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_facts_are_numbered_in_order_though_an_id_spans_many_ranges(spark):
+    times = [T0 + dt.timedelta(hours=h) for h in range(200)]
+    # The bay moves to and fro between two addresses, and is listed twice every tenth hour.
+    rows = [("x", f"Rua {'BA'[h % 2]}", 41.1, -8.6, time, 0) for h, time in enumerate(times)]
+    rows += [("x", "Rua C", 41.1, -8.6, time, 1) for time in times[::10]] + [("a", "Rua D", 41.1, -8.6, T0, 2), (None, None, 41.1, -8.6, T0, 3)]
+    keys = spark.createDataFrame(rows, "id STRING, street_address STRING, latitude DOUBLE, longitude DOUBLE, date TIMESTAMP_NTZ, file_pos INT")
+    processed = spark.createDataFrame([], f"{PROCESSED}, file_pos INT").unionByName(keys, allowMissingColumns=True)
+    got = {(r.id, r.street_address, r.date): r.fact_id for r in warehouse.number_first_observations(processed, 5).collect()}
+    kept = [(None, None, T0), ("a", "Rua D", T0)] + sorted(("x", f"Rua {'BA'[h % 2]}", time) for h, time in enumerate(times))
+    assert got == {key: n for n, key in enumerate(kept, 5)}
+
+
+def test_facts_are_numbered_with_one_shuffle_of_the_rows(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(warehouse, "materialise", lambda df, label: stored.setdefault(label, executed_plan(df)) and materialise(df, label))
+    warehouse.occupancy_facts(
+        spark.createDataFrame([], f"{PROCESSED}, file_pos INT"), spark.createDataFrame([], warehouse.DIM_LOCATION))
+    assert stored["observations"].count("Exchange ") == 1
+
+
+def test_readings_carry_no_text_through_the_rolling_window(spark):
+    readings, _ = readings_and_status(landed(spark, {"a_20240601120000.json": [entity("x")]}))
+    gazetteer, areas = (spark.createDataFrame([], struct(TABLES[t])) for t in ("parking_gazetteer", "postcode_areas"))
+    plan = executed_plan(parking.processed_occupancy(readings, gazetteer, areas))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("street_address" in line for line in windows)
+
+
+def test_capacities_are_worked_out_once(spark):
+    readings, _ = readings_and_status(landed(spark, {"a_20240601120000.json": [entity("x")]}))
+    gazetteer, areas = (spark.createDataFrame([], struct(TABLES[t])) for t in ("parking_gazetteer", "postcode_areas"))
+    assert "file_pos" not in executed_plan(parking.point_areas(readings, gazetteer, areas))
+
+
+def test_snapshots_are_shuffled_as_values_not_as_text(spark):
+    entities = landed(spark, {"a_20240601120000.json": [entity("x")]}).withColumn("stamp", F.lit("20240601120000"))
+    plan = executed_plan(land_snapshots(entities, tempfile.mkdtemp(prefix="landing-")))
+    above, below = plan.split("Exchange ")
+    assert " AS entity#" in above and " AS entity#" not in below
